@@ -45,10 +45,28 @@ def null_counts(df: DataFrame, cols: Sequence[str], double_cols: Sequence[str])
     return out.withColumn("n_missing", F.col("n_null") + F.col("n_nan"))
 
 
+def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column, value)`` rows of the non-missing values, unpivoted in-stream."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), _present(c).alias("value")) for c in cols])
+    return df.select(F.explode(pairs).alias("p")).select("p.*").filter(F.col("value").isNotNull())
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Exact distinct non-missing values per column; 0.0 and -0.0 count once."""
-    row = df.agg(*[F.count_distinct(_present(c)).alias(f"d_{c}") for c in cols])
-    return _unpivot(row, [(c, [("n_distinct", F.col(f"d_{c}"))]) for c in cols])
+    """Exact distinct non-missing values per column; 0.0 and -0.0 count once.
+
+    The values are unpivoted and de-duplicated per ``(column, value)`` with
+    map-side combining, then counted per column: two small aggregates instead
+    of one wide multi-distinct expansion.
+    """
+    distinct = _long_values(df, cols).select("column", "value").distinct()
+    counts = distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, pos int")
+    return (
+        names.join(F.broadcast(counts), "column", "left")
+        .select("column", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"), "pos")
+        .orderBy("pos")
+        .drop("pos")
+    )
 
 
 def approx_distinct_counts(
@@ -61,12 +79,15 @@ def approx_distinct_counts(
     distinct sets are small by that very estimate, so the exact pass is a
     cheap partial aggregate.
     """
-    row = df.agg(*[F.approx_count_distinct(_present(c), rsd).alias(c) for c in cols]).first()
+    sketch = _long_values(df, cols).groupBy("column").agg(
+        F.approx_count_distinct("value", rsd).alias("n")
+    )
+    row = {c: 0 for c in cols}
+    row.update({r["column"]: r["n"] for r in sketch.collect()})
     small = [c for c in cols if row[c] < exact_below]
     exact = {}
     if small:
-        r2 = df.agg(*[F.count_distinct(_present(c)).alias(c) for c in small]).first()
-        exact = {c: r2[c] for c in small}
+        exact = {r["column"]: r["n_distinct"] for r in distinct_counts(df, small).collect()}
     values = [(c, float(exact.get(c, row[c]))) for c in cols]
     spark = df.sparkSession
     return spark.createDataFrame(values, "column string, n_distinct_approx double")
@@ -133,41 +154,85 @@ def approx_quantiles(
     ).select("column", F.col("qv.q").alias("q"), F.col("qv.value").alias("value"))
 
 
+def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> dict:
+    """Pairwise-complete co-moments of all column pairs, from one pass.
+
+    With ``M`` the presence mask and ``X`` the values (missing set to 0), each
+    task sums ``M'M``, ``X'M``, ``(X*X)'M`` and ``X'X`` over its Arrow batches
+    with NumPy: per pair, the count, sums and sums of squares over the rows
+    where both are present, and the cross sums.  One small aggregation adds
+    the per-task ``d x d`` blocks; the result size is fixed by ``d``.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    cols = list(cols)
+    d = len(cols)
+    sel = df.select(*[F.col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(cols)])
+    names = ["n", "sa", "saa", "sab"]
+
+    def partial(batches):
+        acc = {k: np.zeros((d, d)) for k in names}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = np.column_stack(
+                [b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(d)]
+            )
+            m = (~np.isnan(x)).astype(float)
+            x = np.where(m > 0, x, 0.0)
+            acc["n"] += m.T @ m
+            acc["sa"] += x.T @ m
+            acc["saa"] += (x * x).T @ m
+            acc["sab"] += x.T @ x
+        ii, jj = np.meshgrid(np.arange(d), np.arange(d), indexing="ij")
+        for k in names:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k] * d * d), pa.array(ii.ravel(), pa.int32()),
+                 pa.array(jj.ravel(), pa.int32()), pa.array(acc[k].ravel())],
+                names=["stat", "i", "j", "value"],
+            )
+
+    sums = (
+        sel.mapInArrow(partial, "stat string, i int, j int, value double")
+        .groupBy("stat", "i", "j")
+        .agg(F.sum("value").alias("value"))
+    )
+    out = {k: np.zeros((d, d)) for k in names}
+    for r in sums.collect():
+        out[r["stat"]][r["i"], r["j"]] = r["value"]
+    return out
+
+
 def correlation_pairs(df: DataFrame, cols: Sequence[str], lower_only: bool = False) -> DataFrame:
     """Pearson correlation of column pairs over rows where both are present.
 
     Returns ``col_a, col_b, pos_a, pos_b, n_pairs, corr`` with one-based
     positions.  ``corr`` is null with fewer than two complete pairs or a
-    constant column.  Each unordered pair is aggregated once; with
-    ``lower_only`` only ``pos_a > pos_b`` rows are returned, otherwise every
-    ordered pair including the diagonal.
+    constant column.  With ``lower_only`` only ``pos_a > pos_b`` rows are
+    returned, otherwise every ordered pair including the diagonal.
     """
+    import math
+
     cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i + 1):
-            b = cols[j]
-            both = is_present(a) & is_present(b)
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            aggs.append(F.count_if(both).alias(f"n_{i}_{j}"))
-            aggs.append(F.corr(xa, xb).alias(f"c_{i}_{j}"))
-    row = df.agg(*aggs)
-    structs = []
+    mom = pairwise_moments(df, cols)
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             if lower_only and i <= j:
                 continue
-            lo, hi = (i, j) if i >= j else (j, i)
-            n = F.col(f"n_{lo}_{hi}")
-            c = F.col(f"c_{lo}_{hi}")
-            corr = F.when((n >= 2) & c.isNotNull() & ~F.isnan(c), c)
-            if i == j:
-                corr = F.when(corr.isNotNull(), F.lit(1.0))
-            structs.append(
-                F.struct(
-                    F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                    F.lit(i + 1).alias("pos_a"), F.lit(j + 1).alias("pos_b"),
-                    n.alias("n_pairs"), corr.cast("double").alias("corr"),
-                )
-            )
-    return row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+            n = mom["n"][i, j]
+            corr = None
+            if n >= 2:
+                sa, sb = mom["sa"][i, j], mom["sa"][j, i]
+                saa, sbb = mom["saa"][i, j], mom["saa"][j, i]
+                vaa = saa - sa * sa / n
+                vbb = sbb - sb * sb / n
+                cov = mom["sab"][i, j] - sa * sb / n
+                tiny = 1e-12
+                if vaa > tiny * max(saa, 1e-300) and vbb > tiny * max(sbb, 1e-300):
+                    corr = 1.0 if i == j else float(max(-1.0, min(1.0, cov / math.sqrt(vaa * vbb))))
+            rows.append((a, b, i + 1, j + 1, int(n), corr))
+    return df.sparkSession.createDataFrame(
+        rows, "col_a string, col_b string, pos_a int, pos_b int, n_pairs bigint, corr double"
+    )

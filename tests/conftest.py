@@ -63,6 +63,16 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _naive_utc(v):
+    import pandas as pd
+
+    if v is pd.NA or v is pd.NaT:
+        return None
+    if getattr(v, "tzinfo", None) is not None and hasattr(v, "tz_convert"):
+        return v.tz_convert("UTC").tz_localize(None)
+    return v
+
+
 def assert_frames_match(spark_df, sql: str, data_dir: str, key: list[str], tol: float = 1e-9):
     """Compare a Spark result with reference SQL run in DuckDB, row by row."""
     import math
@@ -75,6 +85,9 @@ def assert_frames_match(spark_df, sql: str, data_dir: str, key: list[str], tol:
     want = want[got.columns].sort_values(key).reset_index(drop=True)
     for c in got.columns:
         for a, b in zip(got[c].tolist(), want[c].tolist()):
+            a, b = _naive_utc(a), _naive_utc(b)
+            if a is None and b is None:
+                continue
             if isinstance(a, float) or isinstance(b, float):
                 a_none = a is None or (isinstance(a, float) and math.isnan(a))
                 b_none = b is None or (isinstance(b, float) and math.isnan(b))
