@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators import linear, profile
+from foldwise.operators import linear, profile, trees
 from foldwise.operators.evaluate import r2_expr
 from foldwise.operators.features import monomial_columns, monomials, polynomial_array
 from foldwise.operators.rows import clean_rows, head as head_rows
@@ -482,3 +482,66 @@ def lasso_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((alpha, mean, std))
     scores = spark.createDataFrame(rows, "alpha double, mean_score double, std_score double")
     return rank_candidates(scores, order_key="alpha")
+
+
+# ---------------------------------------------------------------- trees
+
+
+def tree_stump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best depth-one split of scaled pressure over the train rows."""
+    train = prepared(spark, data_dir).filter(F.col("split") == "train")
+    return trees.best_stump(train, FEATURES, TARGET)
+
+
+AIRFOIL_TREE_STUMP_SQL = f"""
+WITH {_CLEAN_SQL}, r AS (
+  SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in MEASURES)}
+  FROM split WHERE split = 'train'
+), s AS (
+  SELECT {", ".join(f"CASE WHEN hi_{c} = lo_{c} THEN 0.0 ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}"
+                    for c in MEASURES)}
+  FROM split, r WHERE split = 'train'
+), long AS (
+  {" UNION ALL ".join(f"SELECT '{f}' AS feature, {i} AS fpos, {f} AS v, pressure AS y FROM s"
+                      for i, f in enumerate(FEATURES))}
+), pv AS (
+  SELECT feature, fpos, v, count(*) AS n, sum(y) AS s, sum(y * y) AS ss FROM long GROUP BY ALL
+), cum AS (
+  SELECT *, sum(n) OVER w AS cn, sum(s) OVER w AS cs, sum(ss) OVER w AS css,
+         lead(v) OVER (PARTITION BY feature ORDER BY v) AS v_next,
+         sum(n) OVER (PARTITION BY feature) AS tn, sum(s) OVER (PARTITION BY feature) AS ts,
+         sum(ss) OVER (PARTITION BY feature) AS tss
+  FROM pv WINDOW w AS (PARTITION BY feature ORDER BY v ROWS UNBOUNDED PRECEDING)
+), c AS (
+  SELECT feature, fpos, (v + v_next) / 2 AS threshold, cn AS n_left, tn - cn AS n_right,
+         cs / cn AS left_mean, (ts - cs) / (tn - cn) AS right_mean,
+         (css - cs * cs / cn) + ((tss - css) - (ts - cs) * (ts - cs) / (tn - cn)) AS sse
+  FROM cum WHERE v_next IS NOT NULL
+)
+SELECT feature, threshold, n_left, n_right, left_mean, right_mean, sse FROM c
+ORDER BY round(sse, 12), fpos, threshold LIMIT 1
+"""
+
+
+def _fit_predict(df: DataFrame, estimator, label: str = TARGET) -> DataFrame:
+    data = trees.assemble(df, FEATURES)
+    model = estimator.fit(data.filter(F.col("split") == "train"))
+    return model.transform(data.filter(F.col("split") == "test"))
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fully grown regression tree on the train rows, predicting every test row."""
+    df = prepared(spark, data_dir)
+    pred = _fit_predict(df, trees.decision_tree(label=TARGET))
+    return pred.select(KEY, "prediction")
+
+
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees at the default settings and the tuned ones (row subsample 0.5)."""
+    df = prepared(spark, data_dir)
+    out = None
+    for setting, subsample in (("default", 1.0), ("tuned", 0.5)):
+        est = trees.boosted_trees(100, 0.3, 6, subsample, label=TARGET)
+        pred = _fit_predict(df, est).select(F.lit(setting).alias("setting"), KEY, "prediction")
+        out = pred if out is None else out.unionByName(pred)
+    return out

@@ -16,7 +16,14 @@ from foldwise.operators import linear, profile
 from foldwise.operators.rows import clean_rows
 from foldwise.operators.scale import MinMaxScaler
 from foldwise.operators.split import with_folds, with_split
-from foldwise.operators.tuning import cv_scores_linear, grid_points, mean_std, rank_candidates
+from foldwise.operators.tuning import (
+    cv_scores_linear,
+    grid_points,
+    mean_std,
+    param_grid_frame,
+    rank_candidates,
+)
+from foldwise.session import ship_package
 from foldwise.sources.sinks import write_table
 from foldwise.sources.tables import NAVAL_MEASURES as MEASURES, NAVAL_TARGETS as TARGETS, read_table
 
@@ -192,3 +199,113 @@ def ridge_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
         "candidate_id int, alpha double, max_iter int, solver string, mean_score double, std_score double",
     )
     return rank_candidates(scores)
+
+
+# ---------------------------------------------------------------- nearest neighbours
+
+
+def _train_test(spark, data_dir):
+    df, features = prepared(spark, data_dir)
+    return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test"), features
+
+
+def knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kNN predictions of both targets for every test state: default (5, uniform)
+    and tuned (3, distance-weighted), from one exact neighbour search."""
+    from foldwise.operators.neighbors import knn_predict, nearest
+
+    ship_package(spark)
+    train, test, features = _train_test(spark, data_dir)
+    neigh = nearest(test, train, features, 5, KEY, KEY, carry=TARGETS)
+    settings = [("default", 5, "uniform"), ("tuned", 3, "distance")]
+    out = knn_predict(neigh, TARGETS, settings).withColumnRenamed("q", KEY)
+    return out.select("setting", KEY, *[f"pred_{t}" for t in TARGETS])
+
+
+KNN_SPACE = [
+    ("algorithm", ["auto", "kd_tree", "ball_tree"]),
+    ("leaf_size", [25, 30, 35]),
+    ("n_neighbors", list(range(1, 13))),
+    ("weights", ["uniform", "distance"]),
+]
+
+
+def knn_grid_search(spark: SparkSession, data_dir: str, k_folds: int = 5) -> DataFrame:
+    """Five-fold CV of kNN over 216 candidates from one neighbour search.
+
+    Each train row's 12 nearest rows of the other folds are found once; every
+    (k, weights) pair is scored from those lists.  Index type and leaf size do
+    not change neighbours, so 24 distinct models cover the 216 candidates.
+    """
+    from foldwise.operators.neighbors import nearest
+
+    ship_package(spark)
+    train, _, features = _train_test(spark, data_dir)
+    train = with_folds(train, KEY, k_folds, SEED)
+    kmax = max(KNN_SPACE[2][1])
+    neigh = nearest(train, train, features, kmax, KEY, KEY, carry=TARGETS, exclude_equal="fold")
+    truth = train.select(F.col(KEY).alias("q"), "fold", *[F.col(t).alias(f"y_{t}") for t in TARGETS])
+    ks = F.explode(F.sequence(F.col("rank"), F.lit(kmax))).alias("k")
+    per_k = neigh.select("q", "rank", "dist", *TARGETS, ks)
+    zero = F.col("dist") == 0
+    inv = F.when(~zero, 1 / F.col("dist"))
+    aggs = []
+    for t in TARGETS:
+        aggs.append(F.avg(t).alias(f"u_{t}"))
+        z_mean = F.sum(F.when(zero, F.col(t))) / F.count_if(zero)
+        w_mean = F.sum(F.col(t) * inv) / F.sum(inv)
+        aggs.append(F.when(F.count_if(zero) > 0, z_mean).otherwise(w_mean).alias(f"d_{t}"))
+    preds = per_k.groupBy("q", "k").agg(*aggs).join(truth, "q")
+    fold_aggs = []
+    for w in ("u", "d"):
+        for t in TARGETS:
+            y, p = F.col(f"y_{t}"), F.col(f"{w}_{t}")
+            fold_aggs.append((1 - F.sum((y - p) * (y - p)) / (F.var_pop(y) * F.count(y))).alias(f"r2_{w}_{t}"))
+    per_fold = preds.groupBy("k", "fold").agg(*fold_aggs)
+    rows = []
+    for w, name in (("u", "uniform"), ("d", "distance")):
+        score = sum(F.col(f"r2_{w}_{t}") for t in TARGETS) / len(TARGETS)
+        rows.append(per_fold.select("k", F.lit(name).alias("weights"), score.alias("s")))
+    scored = rows[0].unionByName(rows[1]).groupBy("k", "weights").agg(
+        F.avg("s").alias("mean_score"), F.stddev_pop("s").alias("std_score")
+    )
+    grid = param_grid_frame(spark, KNN_SPACE, {"algorithm": "string", "leaf_size": "int",
+                                               "n_neighbors": "int", "weights": "string"})
+    joined = grid.join(
+        F.broadcast(scored.withColumnRenamed("k", "n_neighbors")), ["n_neighbors", "weights"], "left"
+    )
+    ranked = rank_candidates(joined.withColumn("candidate_id", F.col("candidate_id").cast("int")))
+    return ranked.select("candidate_id", "algorithm", "leaf_size", "n_neighbors", "weights",
+                         "mean_score", "std_score", "rank")
+
+
+# ---------------------------------------------------------------- trees
+
+
+def _per_target_predictions(spark, data_dir, make_estimator) -> DataFrame:
+    from foldwise.operators import trees
+
+    df, features = prepared(spark, data_dir)
+    data = trees.assemble(df, features)
+    train = data.filter(F.col("split") == "train")
+    test = data.filter(F.col("split") == "test")
+    out = test.select(KEY)
+    for t in TARGETS:
+        model = make_estimator(t).fit(train)
+        pred = model.transform(test).select(KEY, F.col("prediction").alias(f"pred_{t}"))
+        out = out.join(pred, KEY)
+    return out
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fully grown regression tree per target, predicting every test state."""
+    from foldwise.operators import trees
+
+    return _per_target_predictions(spark, data_dir, lambda t: trees.decision_tree(label=t))
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 100-tree bootstrapped forest per target using all features at every node."""
+    from foldwise.operators import trees
+
+    return _per_target_predictions(spark, data_dir, lambda t: trees.random_forest(100, label=t))
