@@ -545,3 +545,35 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
         pred = _fit_predict(df, est).select(F.lit(setting).alias("setting"), KEY, "prediction")
         out = pred if out is None else out.unionByName(pred)
     return out
+
+
+# ---------------------------------------------------------------- kernel models
+
+
+def svr(spark: SparkSession, data_dir: str, n_landmarks: int = 300) -> DataFrame:
+    """Epsilon-insensitive regression (epsilon 0.1) with an RBF kernel,
+    gamma = 1 / (d * variance of all train feature values), at cost 1 (default)
+    and 7 (tuned), on Nystrom features; predictions for every test row."""
+    from foldwise.operators import kernels
+
+    df = prepared(spark, data_dir)
+    train = df.filter(F.col("split") == "train")
+    pooled = F.array(*[F.col(f) for f in FEATURES])
+    var = train.select(F.explode(pooled).alias("v")).agg(F.var_pop("v")).first()[0]
+    gamma = 1.0 / (len(FEATURES) * var)
+    points = kernels.landmarks(train, KEY, FEATURES, n_landmarks, SEED)
+    proj = kernels.nystrom_projection(points, gamma)
+    width = proj.shape[1]
+    phi = kernels.nystrom_features(df, FEATURES, points, proj, gamma, [KEY, "split", TARGET])
+    out = None
+    for setting, cost in (("default", 1.0), ("tuned", 7.0)):
+        theta = kernels.svr_fit(phi.filter(F.col("split") == "train"), width, TARGET, cost, 0.1)
+        pred = F.lit(float(theta[0])) + F.aggregate(
+            F.zip_with(F.col("phi"), F.array(*[F.lit(float(v)) for v in theta[1:]]), lambda a, b: a * b),
+            F.lit(0.0), lambda acc, v: acc + v,
+        )
+        rows = phi.filter(F.col("split") == "test").select(
+            F.lit(setting).alias("setting"), KEY, pred.alias("prediction")
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
