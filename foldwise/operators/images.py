@@ -116,22 +116,32 @@ def resize(
 
     def run(batches_iter):
         for b in batches_iter:
-            d = b.to_pydict()
-            out_pixels, hs, ws = [], [], []
-            for p, h, w, c, th_, tw_ in zip(d["pixels"], d["height"], d["width"], d["channels"],
-                                             d["_th"], d["_tw"]):
-                out_pixels.append(resize_array(np.asarray(p), h, w, c, th_, tw_))
-                hs.append(th_)
-                ws.append(tw_)
+            n = b.num_rows
+            pix = b.column("pixels")
+            offsets = pix.offsets.to_numpy()
+            flat = pix.values.to_numpy(zero_copy_only=False)
+            hs = b.column("height").to_numpy(zero_copy_only=False)
+            ws = b.column("width").to_numpy(zero_copy_only=False)
+            cs = b.column("channels").to_numpy(zero_copy_only=False)
+            ths = b.column("_th").to_numpy(zero_copy_only=False)
+            tws = b.column("_tw").to_numpy(zero_copy_only=False)
+            outs = [
+                resize_array(flat[offsets[i]:offsets[i + 1]], int(hs[i]), int(ws[i]), int(cs[i]),
+                             int(ths[i]), int(tws[i]))
+                for i in range(n)
+            ]
+            sizes = np.array([len(o) for o in outs], dtype=np.int32)
+            out_offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            values = np.concatenate(outs) if outs else np.zeros(0)
             cols = {
-                "image_id": pa.array(d["image_id"], pa.int64()),
-                "height": pa.array(hs, pa.int32()),
-                "width": pa.array(ws, pa.int32()),
-                "channels": pa.array(d["channels"], pa.int32()),
-                "pixels": pa.array(out_pixels, pa.list_(pa.float64())),
+                "image_id": b.column("image_id"),
+                "height": pa.array(ths, pa.int32()),
+                "width": pa.array(tws, pa.int32()),
+                "channels": b.column("channels"),
+                "pixels": pa.ListArray.from_arrays(pa.array(out_offsets), pa.array(values, pa.float64())),
             }
             for f in extra:
-                cols[f] = pa.array(d[f], arrow_types[f])
+                cols[f] = b.column(f).cast(arrow_types[f])
             yield pa.RecordBatch.from_pydict(cols)
 
     return sel.mapInArrow(run, schema)

@@ -577,3 +577,27 @@ def svr(spark: SparkSession, data_dir: str, n_landmarks: int = 300) -> DataFrame
         )
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# ---------------------------------------------------------------- networks
+
+
+def _network(spark, data_dir, hidden, lr, passes) -> DataFrame:
+    from foldwise.operators import networks
+
+    df = prepared(spark, data_dir)
+    params = networks.train_regressor(
+        df.filter(F.col("split") == "train"), KEY, FEATURES, TARGET, hidden=hidden, lr=lr,
+        alpha=1e-4, passes=passes, local_epochs=10, seed=SEED,
+    )
+    return networks.predict(df.filter(F.col("split") == "test"), KEY, FEATURES, params)
+
+
+def mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hidden layer of 100 ReLU units, Adam at rate 0.001, 200 passes."""
+    return _network(spark, data_dir, (100,), 1e-3, 200)
+
+
+def deep_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hidden layers 512, 256 and 128, Adam at rate 0.005, 100 passes."""
+    return _network(spark, data_dir, (512, 256, 128), 5e-3, 100)
