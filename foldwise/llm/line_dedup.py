@@ -57,9 +57,9 @@ def drop_shared_lines(
         .select(F.col(doc_id).alias("_id"), text_key.alias("_text"),
                 F.explode(long_line_keys(F.col(text), min_chars)).alias("_line"))
         .select("_id", "_text", "_line.at", "_line.key"), "line-keys")
-    shared = (
+    _, shared = write_table(  # small, and apart from the counting, so that a hot line's join can be split
         long_lines.groupBy("key").agg(F.count_distinct("_id").alias("n_docs"), F.max("_id").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs))
+        .where(F.col("n_docs") >= min_docs), "shared-lines")
     dropped = (
         long_lines.join(shared, "key").where(F.col("_id") < F.col("keeper"))
         .groupBy("_id", "_text").agg(F.collect_set("at").alias("_dropped")))
