@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # piece types of the model format
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-CACHED_UNITS = 400_000
+CACHED_UNITS = 300_000
 CACHED_UNIT_CHARS = 64
 
 
