@@ -4,13 +4,16 @@ For each language, a tree of byte contexts holds how often each byte followed
 each context.  A text's code length in a language is the bits that an arithmetic
 coder with these frozen counts would need: a byte known in the longest context
 costs by its count, and one that is not costs an escape to the next shorter
-context.  The shortest code names the language.  Contexts reach back to the
-blank before a word, so a worker can keep the code lengths of words it has seen.
+context.  The shortest code names the language.  Only letters are coded, in lower
+case, so that capitals and symbols don't speak for any language.  Contexts reach
+back to the start of a word, so a worker can keep the code lengths of words it has
+seen.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -26,6 +29,8 @@ SAMPLE_DOCS = 150  # labelled documents that each language is learned from, at m
 CACHED_WORDS = 400_000
 UNDETERMINED = "und"
 
+letters_of = re.compile(r"[^\W\d_]+").findall
+
 
 class ContextTrees:
     """Byte contexts of several languages, and the code lengths they give."""
@@ -35,7 +40,11 @@ class ContextTrees:
         self.trees: list[dict[bytes, Counter]] = []
         for language in self.languages:
             tree: dict[bytes, Counter] = defaultdict(Counter)
-            for word, n in word_counts[language].items():
+            folded: Counter = Counter()
+            for text, n in word_counts[language].items():
+                for word in letters_of(text.lower()):
+                    folded[word] += n
+            for word, n in folded.items():
                 coded = b" " + word.encode()
                 for at in range(1, len(coded)):
                     for start in range(max(0, at - order), at + 1):
@@ -80,7 +89,7 @@ class ContextTrees:
             self.rows.clear()
             self.byte_bits.clear()
         known = self.rows.get
-        rows = [row if (row := known(word)) is not None else self.row_of(word) for word in text.split()]
+        rows = [row if (row := known(word)) is not None else self.row_of(word) for word in letters_of(text.lower())]
         lengths = self.word_bits[rows].sum(axis=0)
         best = int(lengths.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
