@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Eigenvalues of the standardised Gram below this share of the largest are
-# treated as zero: they only come from exactly collinear columns.
-RANK_TOL = 1e-11
+# treated as zero: they only come from exactly collinear columns. Sensors that
+# nearly follow each other have real directions just above it.
+RANK_TOL = 1e-12
 
 
 @dataclass
@@ -186,8 +187,8 @@ def _min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Minimum-norm solution of the symmetric PSD system ``a w = b``.
 
     Columns are standardised before the eigen-decomposition so that only
-    exactly collinear directions fall below the tolerance; predictions are
-    unique even when weights are not.
+    exactly collinear directions fall below the tolerance.  The norm is that of
+    the weights of the original columns.
     """
     scale = np.sqrt(np.clip(np.diag(a), 0.0, None))
     live = scale > 0
@@ -199,7 +200,12 @@ def _min_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     vals, vecs = np.linalg.eigh(a_std)
     keep = vals > RANK_TOL * max(vals.max(), 0.0)
     inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
-    w[live] = (inv @ (b[live] / s[:, None])) / s[:, None]
+    solved = (inv @ (b[live] / s[:, None])) / s[:, None]
+    if not keep.all():
+        # Weights along these directions change no prediction, so the shortest solution has none.
+        free, _ = np.linalg.qr(vecs[:, ~keep] / s[:, None])
+        solved -= free @ (free.T @ solved)
+    w[live] = solved
     return w
 
 

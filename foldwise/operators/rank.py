@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+STRIDE = 64
+
 
 def _default_buckets(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
@@ -21,11 +24,18 @@ def _default_buckets(df: DataFrame) -> int:
 
 
 def _range_bucket(col: Column, bounds: list[float]) -> Column:
-    """Monotone bucket number: how many boundaries lie at or below the value."""
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (col >= F.lit(b)).cast("int")
-    return bucket
+    """Monotone bucket number: how many boundaries lie at or below the value.
+
+    Looks first among every ``STRIDE``-th boundary, then at those in between, so
+    thousands of ranges cost a few dozen comparisons and a small plan.
+    """
+    if not bounds:
+        return F.lit(0)
+    every = F.lit(np.array(bounds, dtype=float))
+    heads = F.lit(np.array(bounds[::STRIDE], dtype=float))
+    passed = F.size(F.filter(heads, lambda b: b <= col))
+    first = F.greatest(passed - 1, F.lit(0)) * STRIDE
+    return first + F.size(F.filter(F.slice(every, first + 1, F.lit(STRIDE)), lambda b: b <= col))
 
 
 def global_rank(

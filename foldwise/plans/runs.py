@@ -19,7 +19,7 @@ from foldwise.operators import runs as R
 from foldwise.operators.tuning import param_grid_frame
 from foldwise.sources.runlog import RunHistory, write_run_log
 from foldwise.sources.tables import read_table
-from foldwise.session import fresh_dir
+from foldwise.session import fresh_dir, lasting_dir
 
 
 def _runs(spark, data_dir) -> DataFrame:
@@ -55,7 +55,7 @@ FROM runs
 
 def upsert_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the metric log into a run history keyed by run, metric and step."""
-    history = RunHistory(fresh_dir(spark, "run_history"))
+    history = RunHistory(spark, fresh_dir(spark, "run_history"))
     history.merge(_metrics(spark, data_dir))
     return history.current()
 
@@ -75,8 +75,12 @@ SELECT run_id, metric, step, epoch, value, logged_at, n_logged FROM r WHERE rn =
 
 
 def write_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's config with its current metric values, written partitioned by run."""
-    path = fresh_dir(spark, "run_log")
+    """Each run's config with its current metric values, written partitioned by run.
+
+    The log is one lasting table for each data folder; writing it again replaces
+    the partitions of the runs at hand and leaves others alone.
+    """
+    path = lasting_dir(spark, "run_log", data_dir)
     return write_run_log(_metrics(spark, data_dir), _runs(spark, data_dir), path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -25,19 +26,17 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` checkpoints at the shared folder and return it."""
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(posixpath.join(root, "rdd-checkpoints"))
-    return root
-
-
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared work folder for one run of a job."""
     return posixpath.join(work_root(spark), "foldwise", purpose, uuid.uuid4().hex)
 
 
+def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder below the shared work folder that every run over ``source`` writes to."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return posixpath.join(work_root(spark), "foldwise", purpose, name)
+
+
 _SHIPPED: set[str] = set()
 
 

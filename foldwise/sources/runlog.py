@@ -11,43 +11,49 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators import runs as R
 
 ROW_COLUMNS = ["run_id", "epoch", "step", "metric", "value", "logged_at"]
+FILES_PER_RUN = 4
 
 
 class RunHistory:
-    def __init__(self, path: str):
+    """The run history kept below ``path``; opening it again goes on from the last complete snapshot."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
-        self.version = 0
+        self.version = self._latest()
+
+    def _latest(self) -> int:
+        """Number of the last snapshot whose write was finished, 0 without any."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(posixpath.join(self.path, "v*", "_SUCCESS"))
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        return max((int(f.getPath().getParent().getName()[1:]) for f in found or ()), default=0)
 
     def _snapshot(self, version: int) -> str:
         return posixpath.join(self.path, f"v{version:06d}")
 
-    def rows(self, spark) -> DataFrame | None:
+    def rows(self) -> DataFrame | None:
         if self.version == 0:
             return None
-        return spark.read.parquet(self._snapshot(self.version))
+        return self.spark.read.parquet(self._snapshot(self.version))
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch of logged rows; idempotent and order-independent."""
-        spark = batch.sparkSession
         new = R.normalize(batch).select(*ROW_COLUMNS)
-        old = self.rows(spark)
+        old = self.rows()
         merged = new if old is None else old.unionByName(new)
         target = self._snapshot(self.version + 1)
-        merged.distinct().repartition("run_id", "metric").write.mode("overwrite").parquet(target)
+        merged.distinct().write.mode("overwrite").parquet(target)
         self.version += 1
 
     def current(self) -> DataFrame:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.getActiveSession()
-        rows = self.rows(spark)
-        cur = R.current_values(rows, ["run_id", "metric", "step"], count_distinct_rows=True)
+        cur = R.current_values(self.rows(), ["run_id", "metric", "step"], count_distinct_rows=True)
         return cur.select("run_id", "metric", "step", "epoch", "value", "logged_at", "n_logged")
 
 
@@ -66,11 +72,9 @@ def write_run_log(metrics: DataFrame, runs: DataFrame, path: str) -> DataFrame:
         F.coalesce("config", F.create_map().cast("map<string,string>")).alias("config"),
         "epoch", "metric", "step", "value",
     )
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        joined.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    # A long run is spread over several files, and no task writes files for every run.
+    spread = joined.repartition("run_id", F.pmod(F.xxhash64("metric", "step"), F.lit(FILES_PER_RUN)))
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(path))
     back = spark.read.parquet(path)
     return back.select("run_id", "project", "sweep_id", "config", "epoch", "metric", "step", "value")
