@@ -26,10 +26,3 @@ def seeded_hash(salt: str | Column, key: Column | str) -> Column:
 def seeded_unit(salt: str | Column, key: Column | str, resolution: int = 1_000_000) -> Column:
     """A uniform draw in [0, 1) on a grid of ``resolution`` steps, from ``h``."""
     return (seeded_hash(salt, key) % resolution).cast("double") / resolution
-
-
-def hash_sql(salt_sql: str, key_sql: str) -> str:
-    """The same hash as a DuckDB expression, for reference SQL."""
-    return (
-        f"('0x' || substr(md5({salt_sql} || ':' || CAST({key_sql} AS VARCHAR)), 1, 15))::BIGINT"
-    )

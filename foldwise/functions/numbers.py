@@ -28,8 +28,3 @@ def all_present(cols: list[str]) -> Column:
     for name in cols:
         cond = cond & is_present(name)
     return cond
-
-
-def parse_decimal(token: Column) -> Column:
-    """Cast a token to double when it is a plain decimal number, else null."""
-    return F.when(token.rlike(DECIMAL_PATTERN), token.cast("double"))

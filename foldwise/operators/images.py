@@ -23,6 +23,8 @@ from foldwise.session import ship_package
 
 IMAGE_SCHEMA = "image_id bigint, height int, width int, channels int, pixels array<double>"
 
+OUTPUT_VALUES = 4_000_000  # 32 MB of doubles
+
 
 def validation_report(images: DataFrame, num_labels: int = 100) -> DataFrame:
     """Every image with ``valid`` and the first failing check: shape, range, label."""
@@ -87,6 +89,17 @@ def batches(passes: DataFrame, n: int, batch_size: int = 32, steps: int | None =
     ).filter(F.col("batch_id") < full)
 
 
+def _output_bounded(batch):
+    """Slices of an Arrow batch whose resized pixels hold about ``OUTPUT_VALUES`` numbers each."""
+    values = np.ones(batch.num_rows, dtype=np.int64)
+    for name in ("_th", "_tw", "channels"):
+        values *= batch.column(name).to_numpy(zero_copy_only=False)
+    part = np.cumsum(values) // OUTPUT_VALUES
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def resize(
     images: DataFrame,
     out_h: int | Column | None = None,
@@ -95,8 +108,8 @@ def resize(
 ) -> DataFrame:
     """Bilinear resample to ``out_h x out_w`` (per-row target columns allowed).
 
-    Runs as ``mapInArrow``: each batch is resampled with NumPy gathers whose
-    index tables are cached per shape, then returned as Arrow.
+    Runs as ``mapInArrow``: images are resampled with NumPy gathers whose index
+    tables are cached per shape, and returned in Arrow batches of bounded size.
     """
     import pyarrow as pa
 
@@ -115,7 +128,7 @@ def resize(
     schema = IMAGE_SCHEMA + "".join(f", {f.name} {f.dataType.simpleString()}" for f in extra_fields)
 
     def run(batches_iter):
-        for b in batches_iter:
+        for b in (part for whole in batches_iter for part in _output_bounded(whole)):
             n = b.num_rows
             pix = b.column("pixels")
             offsets = pix.offsets.to_numpy()

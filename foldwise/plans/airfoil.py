@@ -186,10 +186,6 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared(spark, data_dir)
 
 
-def _scaled_sql(cols_expr: str) -> str:
-    return cols_expr
-
-
 AIRFOIL_MINMAX_SCALE_SQL = f"""
 WITH {_CLEAN_SQL}, r AS (
   SELECT {", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in MEASURES)}

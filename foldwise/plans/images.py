@@ -265,11 +265,14 @@ SELECT image_id, split FROM images WHERE split <> 'train'
 
 
 def study_dataset(spark: SparkSession, data_dir: str, pct: float = 0.15) -> DataFrame:
-    """Valid images of the class subset, re-uploads once, with their roles."""
+    """Valid images of the class subset, re-uploads once, with their roles.
+
+    The images are written once; counts, ranks and roles then read their ids alone.
+    """
     ids = _subset(spark, data_dir).select(F.col("class_id").alias("label"))
     imgs = ops.valid_pixels(_images(spark, data_dir)).filter(F.col("channels") == 3)
     imgs = imgs.join(F.broadcast(ids), "label", "left_semi")
-    kept = ops.without_reuploads(imgs)
+    _, kept = write_table(ops.without_reuploads(imgs), "study_candidates")
     train = ops.tail_validation(kept.filter(F.col("split") == "train"), pct)
     test = kept.filter(F.col("split") == "test").withColumn("role", F.lit("test"))
     return train.unionByName(test)
