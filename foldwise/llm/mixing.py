@@ -46,6 +46,20 @@ def source_targets(sizes: DataFrame, weight: Column, most_copies: int = MOST_COP
         "source", "source_size", "target")
 
 
+def _made_up(p: list[float], words: list[int], row: int, end: float) -> tuple[float, list[float]]:
+    """End the last open row at ``end`` and let other documents make up for it, longest first.
+
+    Returns the words that are still missing or over, and the new probabilities.
+    """
+    p, missing = [*p[:row], end, *p[row + 1:]], (p[row] - end) * words[row]
+    for k in range(len(p)):
+        if k != row and p[k] == 0 and 0 < words[k] <= missing:
+            p[k], missing = 1.0, missing - words[k]
+        elif k != row and p[k] == 1 and 0 < words[k] <= -missing:
+            p[k], missing = 0.0, missing + words[k]
+    return abs(missing), p
+
+
 def _round_group(level: int, last: bool):
     """Round one group's probabilities ``p``; at most one stays open unless ``last``."""
 
@@ -72,14 +86,7 @@ def _round_group(level: int, last: bool):
             p[down] = 0.0 if moved >= stock else p[down] - moved / words[down]
             open_row = next((x for x in (i, j) if 0 < p[x] < 1), None)
         if last and open_row is not None:
-            missing = p[open_row] * words[open_row]
-            p[open_row] = float(p[open_row] >= 0.5)
-            missing -= p[open_row] * words[open_row]
-            for k in range(len(p)):  # shorter documents make up for it
-                if p[k] == 0 and 0 < words[k] <= missing:
-                    p[k], missing = 1.0, missing - words[k]
-                elif p[k] == 1 and 0 < words[k] <= -missing:
-                    p[k], missing = 0.0, missing + words[k]
+            p = min((_made_up(p, words, open_row, end) for end in (0.0, 1.0)), key=lambda way: way[0])[1]
         return rows.assign(p=p)
 
     return settle
