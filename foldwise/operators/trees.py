@@ -1,10 +1,9 @@
-"""Regression trees: an exact single split, and MLlib trees and ensembles.
+"""Regression trees: an exact single split, and boosted MLlib trees.
 
 The exact stump aggregates ``(count, sum y, sum y^2)`` per distinct value of
 each feature, turns them into running totals with range-bucketed prefix
-sums (no single-task window), and scores every midpoint threshold.  Deeper
-trees and ensembles use MLlib's distributed level-wise growers, with depth,
-leaf size and bin count set explicitly rather than left at MLlib's defaults.
+sums (no single-task window), and scores every midpoint threshold.  Boosting
+uses MLlib's distributed level-wise grower.
 """
 
 from __future__ import annotations
@@ -12,19 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressor,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators.rank import global_rank
 
-# MLlib's deepest tree; deeper nodes are leaves.
-MAX_DEPTH = 30
-
 
 def best_stump(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """The best single split by total squared error (ties: earlier feature, then
@@ -82,28 +74,6 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
 
 
-# Histogram memory per level group; larger groups mean fewer passes over the data.
-NODE_MEMORY_MB = 1024
-
-
-def decision_tree(max_bins: int = 256, min_leaf: int = 1, seed: int = 75, label: str = "label"):
-    """A fully grown variance-impurity tree (mean leaves), depth capped at MLlib's 30."""
-    return DecisionTreeRegressor(
-        featuresCol="features", labelCol=label, maxDepth=MAX_DEPTH, maxBins=max_bins,
-        minInstancesPerNode=min_leaf, minInfoGain=0.0, seed=seed,
-        maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True,
-    )
-
-
-def random_forest(n_trees: int = 100, max_bins: int = 64, seed: int = 75, label: str = "label"):
-    """Bootstrapped fully grown trees that consider every feature at each node."""
-    return RandomForestRegressor(
-        featuresCol="features", labelCol=label, numTrees=n_trees, maxDepth=MAX_DEPTH,
-        maxBins=max_bins, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-        minInstancesPerNode=1, seed=seed, maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True,
-    )
-
-
 def boosted_trees(
     n_trees: int = 100, learning_rate: float = 0.3, depth: int = 6, subsample: float = 1.0,
     max_bins: int = 256, seed: int = 75, label: str = "label",

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from foldwise.operators import linear, profile, trees
 from foldwise.operators.evaluate import r2_expr
 from foldwise.operators.features import monomial_columns, monomials, polynomial_array
+from foldwise.operators.forest import predict_with_trees
 from foldwise.operators.rows import clean_rows, head as head_rows
 from foldwise.operators.scale import MinMaxModel, MinMaxScaler, scale_each_side
 from foldwise.operators.split import with_exact_split, with_folds, with_split
 from foldwise.operators.tuning import cv_scores_linear, mean_std, rank_candidates
+from foldwise.plans.ingest import ingest_airfoil_lines
 from foldwise.sources.tables import (
     AIRFOIL_FEATURES as FEATURES,
     AIRFOIL_MEASURES as MEASURES,
@@ -330,6 +332,21 @@ def degree_sweep(spark: SparkSession, data_dir: str, degrees=(1, 2, 3)) -> DataF
     )
 
 
+def score_lines(spark: SparkSession, data_dir: str, degree: int = 3) -> DataFrame:
+    """Predict the sound pressure, in dB, of every valid landed measurement line.
+
+    The model is polynomial least squares over all complete airfoil tests.  Lines
+    are scaled with the ranges of these tests, without clipping, and never
+    change the model.
+    """
+    tests = clean(spark, data_dir)
+    scaler = MinMaxScaler(FEATURES).fit(tests)
+    terms = monomial_columns(FEATURES, degree)
+    fit = linear.fit_ridge(linear.gram(scaler.transform(tests), terms, [TARGET]), 0.0, intercept=False)
+    landed = ingest_airfoil_lines(spark, data_dir)
+    return scaler.transform(landed).select("file_name", "line_no", TARGET, fit.predict(terms).alias("prediction"))
+
+
 def _leading_block(g: linear.Gram, m: int) -> linear.Gram:
     return linear.Gram(g.n, g.sz[:m], g.sy, g.zz[:m, :m], g.zy[:m], g.yy)
 
@@ -525,11 +542,21 @@ def _fit_predict(df: DataFrame, estimator, label: str = TARGET) -> DataFrame:
     return model.transform(data.filter(F.col("split") == "test"))
 
 
+def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    df = prepared(spark, data_dir)
+    return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
+
+
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fully grown regression tree on the train rows, predicting every test row."""
-    df = prepared(spark, data_dir)
-    pred = _fit_predict(df, trees.decision_tree(label=TARGET))
-    return pred.select(KEY, "prediction")
+    return predict_with_trees(*_sides(spark, data_dir), KEY, FEATURES, TARGET, seed=SEED)
+
+
+def extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 fully grown trees on all train rows, with one random threshold per feature
+    and node, predicting every test row by their mean."""
+    return predict_with_trees(
+        *_sides(spark, data_dir), KEY, FEATURES, TARGET, n_trees=100, random_thresholds=True, seed=SEED)
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

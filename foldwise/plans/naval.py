@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators import linear, profile
+from foldwise.operators.forest import predict_with_trees
 from foldwise.operators.rows import clean_rows
 from foldwise.operators.scale import MinMaxScaler
 from foldwise.operators.split import with_folds, with_split
@@ -282,33 +283,23 @@ def knn_grid_search(spark: SparkSession, data_dir: str, k_folds: int = 5) -> Dat
 # ---------------------------------------------------------------- trees
 
 
-def _per_target_predictions(spark, data_dir, make_estimator) -> DataFrame:
-    from foldwise.operators import trees
-
-    df, features = prepared(spark, data_dir)
-    data = trees.assemble(df, features)
-    train = data.filter(F.col("split") == "train")
-    test = data.filter(F.col("split") == "test")
-    out = test.select(KEY)
-    for t in TARGETS:
-        model = make_estimator(t).fit(train)
-        pred = model.transform(test).select(KEY, F.col("prediction").alias(f"pred_{t}"))
-        out = out.join(pred, KEY)
-    return out
+def _tree_predictions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Both targets of every test state, each by trees of its own."""
+    train, test, features = _train_test(spark, data_dir)
+    first, second = (
+        predict_with_trees(train, test, KEY, features, t, seed=SEED, **settings).withColumnRenamed("prediction", f"pred_{t}")
+        for t in TARGETS)
+    return first.join(second, KEY)
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fully grown regression tree per target, predicting every test state."""
-    from foldwise.operators import trees
-
-    return _per_target_predictions(spark, data_dir, lambda t: trees.decision_tree(label=t))
+    """A fully grown regression tree per target that splits nodes of three rows or more."""
+    return _tree_predictions(spark, data_dir, min_split=3)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 100-tree bootstrapped forest per target using all features at every node."""
-    from foldwise.operators import trees
-
-    return _per_target_predictions(spark, data_dir, lambda t: trees.random_forest(100, label=t))
+    """100 fully grown trees per target, each on a bootstrap of the train rows."""
+    return _tree_predictions(spark, data_dir, n_trees=100, bootstrap=True)
 
 
 # ---------------------------------------------------------------- kernel models
