@@ -7,13 +7,20 @@ tail of the train images in id order) and test roles.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import pixels as px
 from foldwise.operators import images as ops
+from foldwise.operators.classifier import class_probabilities, train_head
+from foldwise.operators.evaluate import log_loss_expr
 from foldwise.operators.rank import global_rank
+from foldwise.operators.runs import CONFIG_FIELDS
+from foldwise.session import lasting_dir
 from foldwise.sources.classes import class_subset, label_dictionary as clean_dictionary
+from foldwise.sources.runlog import write_run_log
 from foldwise.sources.sinks import write_table
 from foldwise.sources.tables import read_table
 
@@ -318,3 +325,48 @@ def images_prepare_batches(
         flip = ops.flip_draw(SEED, F.col("epoch"), F.col("image_id"))
         scaled = scaled.withColumn("pixels", F.when(flip, px.flipped()).otherwise(F.col("pixels")))
     return scaled.select("batch_id", "pos_in_batch", "epoch", "image_id", "label", "pixels")
+
+
+# ---------------------------------------------------------------- training
+
+HEAD_SIDE = 16  # images are averaged down to this height and width
+HEAD_CONFIG = {"learning_rate": 3e-3, "epochs": 60, "dropout": 0.6, "fc1": 256, "size": HEAD_SIDE}
+
+
+def image_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the classifier head on the study's images, score its test images and log the run.
+
+    The run's config, its metrics per epoch and its test error rate go to a
+    lasting run log, partitioned by run.
+    """
+    classes = [r["class_id"] for r in _subset(spark, data_dir).select("class_id").orderBy("class_id").collect()]
+    place = (F.array_position(F.array(*map(F.lit, classes)), F.col("label")) - 1).cast("int")
+    resized = ops.resize(study_dataset(spark, data_dir), HEAD_SIDE, HEAD_SIDE, extra=["label", "role"])
+    inputs = px.rescaled(F.col("pixels")).cast("array<double>")
+    _, rows = write_table(resized.select(F.col("image_id").alias("id"), inputs.alias("inputs"), place.alias("place"), "role"), "head_inputs")
+    head = train_head(rows, HEAD_SIDE * HEAD_SIDE * 3, len(classes), HEAD_CONFIG["fc1"], HEAD_CONFIG["dropout"],
+                      HEAD_CONFIG["epochs"], HEAD_CONFIG["learning_rate"], SEED)
+
+    scored = rows.withColumn("p", F.when(F.col("role") == "test", class_probabilities(F.col("inputs"), head)))
+    hit = F.array_position("p", F.array_max("p")) - 1 == F.col("place")
+    result = scored.agg(
+        *[F.count_if(F.col("role") == role).alias(f"n_{role}") for role in ("train", "val", "test")],
+        F.avg(hit.cast("double")).alias("test_accuracy"), log_loss_expr(F.col("place"), F.col("p")).alias("test_log_loss"),
+    ).withColumn("test_error_rate", F.bround((1 - F.col("test_accuracy")) * 100, 2)).select(
+        "n_train", "n_val", "n_test", "test_accuracy", "test_error_rate", "test_log_loss")
+    _, result = write_table(result, "head_scores")
+    _log_run(spark, lasting_dir(spark, "training_log", data_dir), head.history, result.first()["test_error_rate"])
+    return result
+
+
+def _log_run(spark: SparkSession, path: str, history: list[dict[str, float]], error_rate: float | None) -> None:
+    """Add one training run to the run log below ``path``."""
+    now = datetime.now(timezone.utc)
+    run_id = int(now.timestamp() * 1_000_000)
+    logged = [(run_id, epoch, epoch, name, float(value), now) for epoch, measured in enumerate(history) for name, value in measured.items()]
+    if error_rate is not None:
+        logged.append((run_id, None, len(history), "test_error_rate", float(error_rate), now))
+    metrics = spark.createDataFrame(logged, "run_id long, epoch int, step long, metric string, value double, logged_at timestamp")
+    config = F.struct(*[F.lit(HEAD_CONFIG.get(name)).cast(kind).alias(name) for name, kind in CONFIG_FIELDS])
+    run = spark.createDataFrame([(run_id, "image-head", None)], "run_id long, project string, sweep_id string").withColumn("config", config)
+    write_run_log(metrics, run, path)
