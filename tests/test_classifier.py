@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.operators.classifier import class_probabilities, train_head
+from foldwise.operators.evaluate import log_loss_expr
 from foldwise.plans import images
 from foldwise.session import lasting_dir
 
@@ -35,6 +36,12 @@ def test_head_without_rows_keeps_its_start(spark):
     assert train_head(_rows(spark, 5).limit(0), 4, 3, hidden=2, passes=3).history == []
 
 
+def test_log_loss_passes_over_rows_without_probabilities(spark):
+    rows = spark.createDataFrame([(0, [0.5, 0.5]), (1, [1.0, 0.0]), (1, None)], "place int, p array<double>")
+    loss = rows.agg(log_loss_expr(F.col("place"), F.col("p"))).first()[0]
+    assert loss == pytest.approx((np.log(2) - np.log(1e-7)) / 2)
+
+
 def test_training_run_scores_and_logs(spark, sf01):
     r = images.image_training_run(spark, sf01).first()
     roles = {x["role"]: x["count"] for x in images.study_dataset(spark, sf01).groupBy("role").count().collect()}
