@@ -19,8 +19,6 @@ URL_RULES = [
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 ]
-# Parts of host names that put a page on the list of blocked pages.
-UNWANTED_HOSTS = ["adult", "ads-track", "casino", "spam"]
 
 
 def piece_model() -> pieces.PieceModel:
@@ -109,5 +107,5 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by rules and by the list of pages on unwanted hosts."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    blocked = pages.where(urls.url_host(F.col("url")).rlike("|".join(UNWANTED_HOSTS)))
+    blocked = pages.where(urls.on_unwanted_host(F.col("url")))
     return urls.judge_urls(pages, rules, blocked)

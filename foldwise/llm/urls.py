@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.text import let, lower_ascii
 
+# Words that name what a host is for, by topic.  A host is unwanted if one of them is a whole
+# part of its name, between dots and hyphens; top-level domains such as ``.casino`` count too.
+UNWANTED_HOST_WORDS = {
+    "betting": ["baccarat", "bet", "bet365", "bets", "betting", "bingo", "blackjack", "bookmaker", "bookmakers", "casino", "casinos",
+                "freebets", "gambling", "jackpot", "onlinecasino", "poker", "roulette", "slots", "sportsbook", "wager"],
+    "pharmacy": ["cialis", "levitra", "meds", "pharmacy", "pill", "pills", "steroids", "tramadol", "valium",
+                 "viagra", "xanax"],
+    "adult": ["adult", "adults", "camgirls", "erotic", "erotica", "escort", "escorts", "fetish", "hentai", "milf", "nsfw", "nude",
+              "nudes", "porn", "porno", "sex", "sexcam", "sexy", "webcams", "xxx"],
+    "malware": ["botnet", "cracked", "cracks", "keygen", "keygens", "malware", "phish", "phishing", "ransomware",
+                "spyware", "trojan", "warez"],
+    "advertising": ["adclick", "ads", "adserver", "adservice", "advert", "adverts", "clickbait", "doubleclick",
+                    "popunder", "popups"],
+    "spam and fraud": ["counterfeit", "linkfarm", "payday", "ponzi", "scam", "scams", "spam", "spammer"],
+}
+
 FILTER_BLOCKS = 1 << 15  # 256 kB; about 200,000 keys keep false hits under one in a hundred
 
 
@@ -21,6 +37,12 @@ def url_host(url: Column) -> Column:
     return lower_ascii(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
 
 
+def on_unwanted_host(url: Column) -> Column:
+    """Whether a whole part of the URL's host name is one of ``UNWANTED_HOST_WORDS``."""
+    name = F.regexp_replace(url_host(url), r"^.*@|:\d*$", "")
+    return F.arrays_overlap(F.split(name, r"[.\-_]"), F.array(*(F.lit(w) for words in UNWANTED_HOST_WORDS.values() for w in words)))
+
+
 def url_path(url: Column) -> Column:
     """What follows the host, without query and fragment."""
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))

@@ -63,6 +63,15 @@ def test_longest_rule_wins_then_the_list(spark):
     assert urls.judge_urls(frame.limit(0), rules, listed.limit(0)).isEmpty()
 
 
+def test_unwanted_hosts_are_told_by_whole_words(spark):
+    # Host names made up for the test.
+    unwanted = ["http://free-bets.example.com/a", "https://www.Cheap-Pills.example.org", "x://adult-x.example.net/", "http://me@win.casino:80/",
+                "http://m.ads-track.example.com", "http://spam-farm.example.com?q"]
+    fine = ["http://adulteducation.org/", "http://alphabets.example.com/", "http://spamalot.example.com/casino", "http://essex.example.org", "casino", None]
+    frame = spark.createDataFrame([(u,) for u in unwanted + fine], "url string")
+    assert {r["url"] for r in frame.where(urls.on_unwanted_host(F.col("url"))).collect()} == set(unwanted)
+
+
 def test_mix_meets_targets(spark, docs, crowded, no_docs):
     sizes = [(n, "w " * (1 + n * n % 90), ("a", "b", "c", None)[min(3, n % 7)]) for n in range(2000)]
     frame = spark.createDataFrame(sizes, "doc_id long, text string, source string")
