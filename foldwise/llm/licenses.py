@@ -1,8 +1,9 @@
 """Finding licences named in texts, with ordered signature rules.
 
-Each rule is a regular expression over a text's words.  A rule runs only on
-texts that hold its keyword, and no rule runs on a text without a word that all
-of them need.  Where detections overlap, one that lies inside another gives way
+Each rule is a regular expression over a text's words: a licence's full or short
+name, its SPDX identifier after the SPDX tag, or a sentence that only its own text
+has.  A rule runs only on texts with a word that starts with its keyword, which every
+match holds, and no rule runs on a text without any of the words in ``REQUIRED``.  Where detections overlap, one that lies inside another gives way
 to it; of two that cover the same words, the rule of higher priority stays.
 """
 
@@ -24,6 +25,20 @@ BASE_PHRASES = [
     ("mit license", "mit"),
 ]
 
+# What may follow the name of a Creative Commons licence.
+_CC_END = r"(?: \d \d)?(?: (?:international|unported|generic))?(?: public)?(?: licen[cs]e)?"
+# Conditions of Creative Commons licences: label, short form, long form.
+_CC_CONDITIONS = [
+    ("cc-by-nc-sa", " nc sa", " non ?commercial share ?alike"),
+    ("cc-by-nc-nd", " nc nd", " non ?commercial no ?deriv(?:ative)?s?(?: works)?"),
+    ("cc-by-nc", " nc", " non ?commercial"),
+    ("cc-by-nd", " nd", " no ?deriv(?:ative)?s?(?: works)?"),
+    ("cc-by-sa", " sa", " share ?alike"),
+    ("cc-by-3.0", " 3 0", " 3 0"),
+    ("cc-by-4.0", " 4 0", " 4 0"),
+    ("cc-by", "", ""),
+]
+
 # Licence names as they appear in running words: label, keyword, pattern.
 LICENSE_NAMES = [
     ("afl-3.0", "academic", r"academic free licen[cs]e(?: v(?:ersion )?3(?: 0)?)?"),
@@ -39,13 +54,7 @@ LICENSE_NAMES = [
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
     ("bsl-1.0", "boost", r"boost software licen[cs]e(?: v?(?:ersion )?1 0)?"),
     ("busl-1.1", "business", r"business source licen[cs]e(?: v?(?:ersion )?1 1)?"),
-    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)? licen[cs]e"),
-    ("cc-by-3.0", "attribution", r"creative commons attribution 3 0(?: unported)? licen[cs]e"),
-    ("cc-by-4.0", "attribution", r"creative commons attribution 4 0(?: international)?(?: public)? licen[cs]e"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution non ?commercial(?: \d \d)?(?: \w+)? licen[cs]e"),
-    ("cc-by-nd", "derivatives", r"creative commons attribution no ?derivatives(?: \d \d)?(?: \w+)? licen[cs]e"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution share ?alike(?: \d \d)?(?: \w+)? licen[cs]e"),
-    ("cc-by", "attribution", r"creative commons attribution licen[cs]e"),
+    ("cc0-1.0", "cc0", r"(?:cc0(?: 1 0)?|creative commons cc0(?: 1 0)?)(?: universal)?(?: public domain dedication| licen[cs]e)?"),
     ("cddl-1.0", "distribution", r"common development and distribution licen[cs]e(?: v?(?:ersion )?1 [01])?"),
     ("cecill-2.1", "cecill", r"cecill(?: free software)? licen[cs]e(?: agreement)?"),
     ("cpl-1.0", "common", r"common public licen[cs]e(?: v?(?:ersion )?1 0)?"),
@@ -63,7 +72,9 @@ LICENSE_NAMES = [
     ("lgpl-2.0", "library", r"gnu library general public licen[cs]e(?: v(?:ersion )?2)?"),
     ("lppl-1.3c", "latex", r"latex project public licen[cs]e"),
     ("mit-0", "attribution", r"mit no attribution licen[cs]e"),
-    ("mit", "mit", r"(?:expat|x11|mit)(?: x11)? licen[cs]e"),
+    ("mit", "mit", r"mit(?: x11)? licen[cs]e"),
+    ("mit", "expat", r"expat licen[cs]e"),
+    ("mit", "x11", r"x11 licen[cs]e"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e v?(?:ersion )?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e(?: v?(?:ersion )?2 0)?"),
     ("ms-pl", "microsoft", r"microsoft public licen[cs]e"),
@@ -82,6 +93,38 @@ LICENSE_NAMES = [
     ("wtfpl", "want", r"do what the f\w+ you want to public licen[cs]e"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[cs]e"),
     ("zpl-2.1", "zope", r"zope public licen[cs]e(?: v?(?:ersion )?2 [01])?"),
+    ("agpl-3.0", "agpl", r"agpl ?v?3(?: 0)?"),
+    ("apache-2.0", "apache", r"apache 2 0(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", r"bsd 2 clause(?: licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", r"bsd 3 clause(?: licen[cs]e)?"),
+    ("bsd-4-clause", "bsd", r"bsd 4 clause(?: licen[cs]e)?"),
+    ("gpl-2.0", "gpl", r"gpl ?v?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"gpl ?v?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"lgpl ?v?2 1"),
+    ("lgpl-3.0", "lgpl", r"lgpl ?v?3(?: 0)?"),
+    ("mpl-2.0", "mpl", r"mpl ?v?2 0"),
+    *((label, "creative", f"creative commons (?:attribution{long}|by{short}){_CC_END}") for label, short, long in _CC_CONDITIONS),
+    *((label, "cc", f"cc by{short}{_CC_END}") for label, short, _ in _CC_CONDITIONS),
+]
+
+# Sentences that stand in a licence's own text, or in the notice it asks for: label, keyword, pattern.
+_BSD_TEXT = "redistribution and use in source and binary forms with or without modification are permitted"
+_GPL_NOTICE = "general public license as published by the free software foundation(?: either)? version"
+LICENSE_SENTENCES = [
+    ("agpl-3.0", "affero", f"gnu affero {_GPL_NOTICE} 3"),
+    ("bsd-4-clause", "redistribution", _BSD_TEXT + r"(?: [^ ]+){1,150}? all advertising materials mentioning features or use"),
+    ("bsd-3-clause", "redistribution", _BSD_TEXT + r"(?: [^ ]+){1,150}? neither the names? of"),
+    ("bsd", "redistribution", _BSD_TEXT),
+    ("bsl-1.0", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("cc0-1.0", "waived", "has waived all copyright and related or neighboring rights"),
+    ("gpl-2.0", "gnu", f"gnu {_GPL_NOTICE} 2"),
+    ("gpl-3.0", "gnu", f"gnu {_GPL_NOTICE} 3"),
+    ("isc", "permission", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("lgpl-2.1", "lesser", f"gnu lesser {_GPL_NOTICE} 2 1"),
+    ("lgpl-3.0", "lesser", f"gnu lesser {_GPL_NOTICE} 3"),
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "warranty", "without any express or implied warranty in no event will the authors be held liable for any damages"),
 ]
 
 # How a text refers to a licence, strongest claim first: pattern around the name, weight.
@@ -92,14 +135,25 @@ CLAIMS = [
     (r"(?:%s)", 0.5),
 ]
 
-# A word start that every rule needs in a text.
-REQUIRED = ["licen", "cc"]
+# Every match of a rule holds at least one of these.
+REQUIRED = ["licen", "cc", "creative", "apache", "bsd", "gpl", "mpl", "permission", "redistribution", "waived", "unencumbered", "warranty"]
+
+
+def _spdx_rules() -> list[tuple[str, str, str]]:
+    """Each label as an SPDX identifier, anywhere in the expression after the SPDX tag."""
+    rules = []
+    for label in dict.fromkeys(label for label, *_ in LICENSE_NAMES + LICENSE_SENTENCES):
+        name = label.replace("-", " ").replace(".", " ")
+        before = r"spdx license identifier (?:[a-z0-9 ]{1,60} (?:and|or|with) )?"
+        rules.append((label, "spdx", f"{name}(?<= {before}{name})"))
+    return rules
 
 
 def signature_rules() -> list[tuple[str, str, str, float, bool]]:
     """All rules in order of priority: label, keyword, pattern, weight, base."""
     named = [(label, keyword, claim % name, weight, False)
              for claim, weight in CLAIMS for label, keyword, name in LICENSE_NAMES]
+    named += [(label, keyword, pattern, 1.0, False) for label, keyword, pattern in LICENSE_SENTENCES + _spdx_rules()]
     return named + [(label, phrase.split()[0], phrase, 0.5, True) for phrase, label in BASE_PHRASES]
 
 
@@ -125,11 +179,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     no detections.  Existing columns with these names are replaced.
     """
     rules = F.array(*[
-        F.struct(F.lit(n).alias("priority"), F.lit(label).alias("label"), F.lit(f" {keyword} ").alias("keyword"),
+        F.struct(F.lit(n).alias("priority"), F.lit(label).alias("label"), F.lit(f" {keyword}").alias("keyword"),
                  F.lit(pattern).alias("pattern"), F.lit(weight).alias("weight"), F.lit(base).alias("base"))
         for n, (label, keyword, pattern, weight, base) in enumerate(signature_rules())])
     whole = F.coalesce(F.col(text), F.lit(""))
-    worth_reading = F.lower(whole).contains(REQUIRED[0]) | F.lower(whole).contains(REQUIRED[1])
+    worth_reading = whole.rlike("(?i)" + "|".join(REQUIRED))
     words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(lower_ascii(whole), NO_WORD, " ")), F.lit(" "))
     matches = let(words, lambda w: F.array_sort(F.flatten(F.transform(
         F.filter(rules, lambda r: w.contains(r["keyword"])), lambda r: _detections(w, r)))))

@@ -46,6 +46,21 @@ def test_contained_licences_give_way(spark, no_docs):
     assert licenses.scan_licenses(no_docs).isEmpty()
 
 
+def test_short_names_identifiers_and_licence_texts(spark):
+    cases = [
+        ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]), ("CC-BY-NC-SA", ["cc-by-nc-sa"]), ("cc by-sa 3.0 and MIT License", ["cc-by-sa", "mit"]),
+        ("Creative Commons Attribution-NoDerivatives 4.0 International License", ["cc-by-nd"]),
+        ("Creative Commons Attribution Non-Commercial 3.0 License", ["cc-by-nc"]), ("Creative Commons Attribution Share Alike", ["cc-by-sa"]),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", ["cc-by-nc-sa"]), ("CC BY 4.0", ["cc-by-4.0"]), ("CC BY", ["cc-by"]),
+        ("Expat License", ["mit"]), ("# SPDX-License-Identifier: (MIT OR Apache-2.0)\nimport isc", ["apache-2.0", "mit"]),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", ["gpl-3.0"]),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ["mit"]),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted if: * Neither the name of X", ["bsd-3-clause"]),
+        ("a BSD 3-Clause file", ["bsd-3-clause"]), ("a success, with permission of the apache people", [])]
+    found = licenses.scan_licenses(spark.createDataFrame(cases, "text string, want array<string>"))
+    assert {r["text"]: sorted(r["labels"]) for r in found.collect()} == dict(cases)
+
+
 def test_longest_rule_wins_then_the_list(spark):
     pages = [
         (1, "https://a.example.net/en/1", "example.net/en/", "allow"), (2, "http://A.Example.NET/de/1?x", "net/", "block"),
