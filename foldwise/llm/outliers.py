@@ -3,7 +3,9 @@
 Counts over a text become a vector of four statistics.  For each language and
 source, a minimum covariance determinant estimate finds the centre and spread
 of the bulk of its texts: fit a normal distribution, keep the nearest three
-quarters, fit again.  A text far outside that spread is rejected.
+quarters, fit again.  A text far outside that spread is rejected.  Groups too
+small for an estimate of their own are judged by that of their language, or of
+all texts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ SYMBOLS = r"[#*$%&|<>]"
 CORE_SHARE = 0.75  # of a group's texts that the estimate rests on
 # Variance of normal data over that of its nearest 75% in four dimensions.
 CORE_FACTOR = 1.486
+LEAST_TEXTS = 20  # that an estimate of a group's own needs: five for each statistic
 STEPS = 4  # refits; each lowers the determinant, most of it in the first
 NOISE = 0.05  # standard deviation that every statistic has at least
 SHORT_CHARS = 200  # a text of this length counts with half its distance
@@ -124,21 +127,45 @@ def robust_distances(rows: DataFrame, by: Sequence[str], n: int) -> DataFrame:
     return _with_distance(rows, write_table(fits, "group-fits")[1], by, n)
 
 
+def _with_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Repeat each row for every ``group`` whose estimate it takes part in.
+
+    ``judged_here`` marks the one that judges it: the smallest with at least
+    ``LEAST_TEXTS`` rows, leaving out the last columns of ``by`` one by one, or all rows.
+    """
+    def wider(left_out: int) -> Column:
+        kept = len(by) - left_out
+        return F.struct(F.lit(left_out).alias("left_out"), *(F.when(F.lit(n < kept), F.col(g)).alias(g) for n, g in enumerate(by)))
+
+    groups = F.explode(F.array(*map(wider, range(len(by) + 1)))).alias("group")
+    _, sizes = write_table(rows.groupBy(wider(0).alias("own")).count(), "group-sizes")
+    each = sizes.select("own", "count", "own.*").select("own", "count", groups)
+    large = each.groupBy("group").agg(F.sum("count").alias("n")).where(
+        (F.col("n") >= LEAST_TEXTS) | (F.col("group.left_out") == len(by))).select("group")
+    _, judges = write_table(each.join(large, "group").groupBy("own").agg(F.min("group").alias("judge")), "group-judges")
+    judged = rows.withColumn("own", wider(0)).join(judges, "own").select(*rows.columns, "judge", groups)
+    used = judges.select(F.col("judge").alias("group")).distinct()
+    return judged.join(used, "group", "left_semi").select(*rows.columns, "group", (F.col("group") == F.col("judge")).alias("judged_here"))
+
+
 def judge_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", by: Sequence[str] = ("lang", "source")) -> DataFrame:
     """One row per document with its counts, ``base_failed``, ``distance`` and ``kept``.
 
     A text fails outright with fewer than ten words, or when more than a fifth
     of its words lie in repeated windows.  Others are kept unless they are
-    outliers among the texts of their language and source.  The distance of a
-    short text counts less, as its statistics are less certain.
+    outliers among the texts of their language and source.  With fewer than
+    ``LEAST_TEXTS`` such texts, they are compared with all texts of their language
+    (the first column of ``by``), and with all texts if these are too few as well.
+    The distance of a short text counts less, as its statistics are less certain.
     """
     _, counts = write_table(text_counts(docs, [doc_id, *by], text), "text-counts")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = counts.withColumn("base_failed", failed)
     vectors = [c.alias(f"x{i}") for i, c in enumerate(_statistics())]
     _, passed = write_table(judged.where(~failed).select("*", *vectors), "text-statistics")
+    _, grouped = write_table(_with_groups(passed, by), "grouped-statistics")
     certain = F.col("word_chars") / (F.col("word_chars") + SHORT_CHARS)
-    measured = robust_distances(passed, by, len(vectors)).withColumn("distance", F.col("distance") * certain)
+    measured = robust_distances(grouped, ["group"], len(vectors)).where("judged_here").withColumn("distance", F.col("distance") * certain)
     columns = [*judged.columns, "distance"]
     return (measured.select(*columns, (F.col("distance") <= LIMIT).alias("kept"))
             .union(judged.where(failed).select("*", F.lit(None).cast("double"), F.lit(False))))

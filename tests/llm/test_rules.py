@@ -33,6 +33,17 @@ def test_outliers_of_a_group_go(spark, no_docs):
     assert outliers.judge_texts(no_docs).isEmpty()
 
 
+def test_outliers_of_small_groups_go(spark):
+    # Junk made up for the test: alone in its source, in its language, and without either.
+    plain = [(n, " ".join(f"word{(n * 7 + k * k) % 97}" for k in range(60)), "en", "a") for n in range(200)]
+    loud = plain[0][1].upper().replace(" ", "*** ")
+    small = [(1000, loud, "en", "b"), (1001, loud, "fr", "b"), (1002, loud, None, None), (1003, loud, "en", None)]
+    good = [(2000, plain[1][1], "en", "c"), (2001, plain[2][1], "fr", None), (2002, plain[3][1], None, "a")]
+    judged = outliers.judge_texts(spark.createDataFrame(plain + small + good, "doc_id long, text string, lang string, source string"))
+    assert judged.count() == 207
+    assert {r["doc_id"] for r in judged.where("not kept").collect()} == {1000, 1001, 1002, 1003}
+
+
 def test_contained_licences_give_way(spark, no_docs):
     texts = [
         "Released under the GNU Lesser General Public License v2.1, see file.",
