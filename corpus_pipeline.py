@@ -34,11 +34,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """One row of each group of near copies.
+
+    The row with the smallest id stays, or the one with the smallest text hash where
+    ids are equal or missing.  Rows with an id go before rows without one.
+    """
     ship_package(spark)
-    groups = simhash.group_near_copies(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    # Written with the row numbers, so that they are the same wherever they are read.
+    _, rows = write_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
+    groups = simhash.group_near_copies(rows.select("text", order.alias("order")), doc_id="order")
+    kept = groups.where(F.col("order") == F.col("component_id")).select("order._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+import corpus_pipeline
 from foldwise.llm import components, exact_dedup, line_dedup, simhash
 
 
@@ -53,6 +54,18 @@ def test_fingerprints_and_groups(docs, crowded, rows):
     assert sorted_rows(simhash.group_near_copies(crowded)) == sorted_rows(got)
 
 
+def test_one_row_of_each_group_stays(spark, docs, no_docs):
+    # Made up for the test: repeated rows, one id for two texts, and two texts without an id.
+    texts = [f"{word} " * 3 + f"stands first among the {word} words of this {word} text" for word in ("red", "green", "blue", "grey")]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[3]), (None, "Another one.")]
+    frame = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], docs.schema).repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, frame, "")
+    want = [(1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, "Another one.")]
+    assert kept.columns == docs.columns
+    assert sorted_rows(kept.select("doc_id", "text")) == sorted(want, key=repr)
+    assert corpus_pipeline.keep_one_of_near_copies(spark, no_docs, "").isEmpty()
+
+
 def test_links_are_all_pairs_within_four_bits(spark):
     import random
 
