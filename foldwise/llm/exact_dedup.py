@@ -1,11 +1,11 @@
-"""Finding documents with the same text by merging sorted runs of digests.
-
-Each partition's digests are one run.  The runs meet in rounds, as in a
-hypercube: a run's number and a digest are both strings of bits, and each round
-replaces some bits of the run's number by bits of the digest.  Runs whose
-numbers differ only there merge, so a text with millions of copies passes
-through a tree of small merges and no task ever gathers them.  After the last
-round a digest's own bits name its run, and all its copies have met.
+"""Finding documents with the same text by grouping their digests in rounds.
+
+Each partition's digests start as one run.  A run's number and a digest are both
+strings of bits, and each round replaces some bits of the run's number by bits of
+the digest, then groups equal digests with the same run number.  So a text with
+millions of copies passes through a tree of small groups and no task ever gathers
+them.  After the last round a digest's own bits name its run, and all its copies
+have met.  Runs are only numbers to group by: they are neither sorted nor merged in order.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from foldwise.llm.text import BLANK_RUN
 from foldwise.sources.sinks import write_table
 
 ROUNDS = 2
-BITS = 3  # replaced in each round: up to eight runs merge at a time
+BITS = 3  # replaced in each round: up to eight runs meet at a time
 
 
 def merge_runs(digests: DataFrame) -> DataFrame:
