@@ -23,7 +23,7 @@ def _default_buckets(df: DataFrame) -> int:
     return max(2, 2 * parts)
 
 
-def _range_bucket(col: Column, bounds: list[float]) -> Column:
+def range_bucket(col: Column, bounds: list[float]) -> Column:
     """Monotone bucket number: how many boundaries lie at or below the value.
 
     Looks first among every ``STRIDE``-th boundary, then at those in between, so
@@ -60,7 +60,7 @@ def global_rank(
     bounds = sorted(set(df.approxQuantile(first, probs, 0.001))) if buckets > 1 else []
     bounds = [b for b in bounds if b is not None]
 
-    bucketed = df.withColumn("_range", _range_bucket(F.col(first), bounds))
+    bucketed = df.withColumn("_range", range_bucket(F.col(first), bounds))
     group = partition_by + ["_range"]
     local = bucketed.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
