@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm import chat, exact_dedup, language, licenses, line_dedup, mixing, outliers, pieces, simhash, urls
+from foldwise.llm import chat, exact_dedup, language, licenses, line_dedup, mixing, outliers, pieces, simhash, token_links, urls
 from foldwise.session import ship_package
 from foldwise.sources.tables import read_table
 
@@ -109,3 +109,10 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     blocked = pages.where(urls.on_unwanted_host(F.col("url")))
     return urls.judge_urls(pages, rules, blocked)
+
+
+def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level vocabulary and a piece model over all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    models = token_links.TokenizerPair.read(posixpath.join(folder, "byte_bpe_50k.json"), posixpath.join(folder, "piece_bpe_32k.model"))
+    return token_links.align_tokens(read_table(spark, data_dir, "documents"), models)
