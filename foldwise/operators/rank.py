@@ -1,4 +1,4 @@
-"""Global ranks without a single-task window.
+"""Global ranks and running totals without a single-task window.
 
 An unpartitioned ``row_number()`` window sends every row to one task.  Here
 rows are cut into contiguous ranges of the first sort key (boundaries from an
@@ -75,3 +75,26 @@ def global_rank(
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_range", "_local", "_offset"
     )
+
+
+def running_totals(df: DataFrame, value: str, sums: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Add running sums over rising ``value`` and the ``next`` larger value, within each ``group``.
+
+    ``df`` has one row per group and value.  The running sum of a column ``c`` is
+    ``upto_c`` and includes the row itself; ``next`` is null at the largest value.  Ranges
+    of values sum up locally; a group then has one row per range to carry totals over.
+    """
+    buckets = _default_buckets(df)
+    found = df.approxQuantile(value, [i / buckets for i in range(1, buckets)], 0.001)
+    ranged = df.withColumn("_range", range_bucket(F.col(value), sorted(set(found))))
+    key = [*group, "_range"]
+    inside = Window.partitionBy(*key).orderBy(value)
+    local = ranged.select("*", F.lead(value).over(inside).alias("_next"), *[
+        F.sum(c).over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_upto_{c}") for c in sums])
+    across = Window.partitionBy(*group).orderBy("_range")
+    carried = ranged.groupBy(*key).agg(F.min(value).alias("_first"), *[F.sum(c).alias(f"_all_{c}") for c in sums]).select(
+        *key, F.lead("_first").over(across).alias("_first_after"), *[
+            F.coalesce(F.sum(f"_all_{c}").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_before_{c}") for c in sums])
+    return local.join(carried, key).select(
+        *df.columns, F.coalesce("_next", "_first_after").alias("next"),
+        *[(F.col(f"_upto_{c}") + F.col(f"_before_{c}")).alias(f"upto_{c}") for c in sums])

@@ -1,21 +1,17 @@
-"""Regression trees: an exact single split, and boosted MLlib trees.
+"""The exact best single split of a regression tree.
 
-The exact stump aggregates ``(count, sum y, sum y^2)`` per distinct value of
-each feature, turns them into running totals with range-bucketed prefix
-sums (no single-task window), and scores every midpoint threshold.  Boosting
-uses MLlib's distributed level-wise grower.
+Aggregates ``(count, sum y, sum y^2)`` per distinct value of each feature, turns
+them into running totals over ranges of values, and scores every midpoint threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.operators.rank import global_rank
+from foldwise.operators.rank import running_totals
 
 
 def best_stump(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -33,54 +29,15 @@ def best_stump(df: DataFrame, features: Sequence[str], target: str) -> DataFrame
     totals = per_value.groupBy("feature").agg(
         F.sum("n").alias("tn"), F.sum("s").alias("ts"), F.sum("ss").alias("tss")
     )
-    ranked = global_rank(per_value, ["v"], partition_by=["feature"], rank_col="r")
-    # Running totals: sums over values up to this one, from per-range offsets.
-    running = _running_sums(ranked, "feature", "r", ["n", "s", "ss"])
-    nxt = running.select("feature", (F.col("r") - 1).alias("r"), F.col("v").alias("v_next"))
-    cand = running.join(nxt, ["feature", "r"]).join(F.broadcast(totals), "feature")
-    nl, sl, ssl = F.col("cum_n"), F.col("cum_s"), F.col("cum_ss")
+    running = running_totals(per_value, "v", ["n", "s", "ss"], ["feature"])
+    cand = running.where("next is not null").join(F.broadcast(totals), "feature")
+    nl, sl, ssl = F.col("upto_n"), F.col("upto_s"), F.col("upto_ss")
     nr, sr, ssr = F.col("tn") - nl, F.col("ts") - sl, F.col("tss") - ssl
     sse = (ssl - sl * sl / nl) + (ssr - sr * sr / nr)
     scored = cand.select(
-        "feature", "fpos", ((F.col("v") + F.col("v_next")) / 2).alias("threshold"),
+        "feature", "fpos", ((F.col("v") + F.col("next")) / 2).alias("threshold"),
         nl.alias("n_left"), nr.alias("n_right"), (sl / nl).alias("left_mean"),
         (sr / nr).alias("right_mean"), sse.alias("sse"),
     )
     return scored.orderBy(F.bround("sse", 12), "fpos", "threshold").limit(1).drop("fpos")
 
-
-def _running_sums(ranked: DataFrame, group: str, order: str, cols: Sequence[str]) -> DataFrame:
-    """Cumulative sums of ``cols`` in ``order`` within ``group``.
-
-    Rows are cut into ranges of ``order``; each range sums locally, and the
-    totals of earlier ranges (a table of ranges, bounded) are added back.
-    """
-    bucket = (F.col(order) / 4096).cast("long")
-    b = ranked.withColumn("_b", bucket)
-    local_w = Window.partitionBy(group, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.select("*", *[F.sum(c).over(local_w).alias(f"_l_{c}") for c in cols])
-    per_b = b.groupBy(group, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    earlier = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_b.select(group, "_b", *[
-        F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in cols
-    ])
-    out = local.join(F.broadcast(offsets), [group, "_b"])
-    return out.select(
-        *ranked.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols]
-    )
-
-
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
-
-
-def boosted_trees(
-    n_trees: int = 100, learning_rate: float = 0.3, depth: int = 6, subsample: float = 1.0,
-    max_bins: int = 256, seed: int = 75, label: str = "label",
-):
-    """Gradient-boosted squared-error trees."""
-    return GBTRegressor(
-        featuresCol="features", labelCol=label, maxIter=n_trees, stepSize=learning_rate,
-        maxDepth=depth, subsamplingRate=subsample, maxBins=max_bins, lossType="squared",
-        seed=seed, featureSubsetStrategy="all",
-    )

@@ -14,15 +14,20 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators import linear, profile, trees
+from foldwise.operators import linear, profile
+from foldwise.operators.boosting import Boosting, predict_boosted
 from foldwise.operators.evaluate import r2_expr
 from foldwise.operators.features import monomial_columns, monomials, polynomial_array
 from foldwise.operators.forest import predict_with_trees
+from foldwise.operators.kernels import FourierFeatures, predict_svr
+from foldwise.operators.networks import Network, predict_networks
 from foldwise.operators.rows import clean_rows, head as head_rows
 from foldwise.operators.scale import MinMaxModel, MinMaxScaler, scale_each_side
 from foldwise.operators.split import with_exact_split, with_folds, with_split
+from foldwise.operators.trees import best_stump
 from foldwise.operators.tuning import cv_scores_linear, mean_std, rank_candidates
 from foldwise.plans.ingest import ingest_airfoil_lines
+from foldwise.sources.sinks import write_table
 from foldwise.sources.tables import (
     AIRFOIL_FEATURES as FEATURES,
     AIRFOIL_MEASURES as MEASURES,
@@ -503,7 +508,7 @@ def lasso_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_stump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best depth-one split of scaled pressure over the train rows."""
     train = prepared(spark, data_dir).filter(F.col("split") == "train")
-    return trees.best_stump(train, FEATURES, TARGET)
+    return best_stump(train, FEATURES, TARGET)
 
 
 AIRFOIL_TREE_STUMP_SQL = f"""
@@ -536,12 +541,6 @@ ORDER BY round(sse, 12), fpos, threshold LIMIT 1
 """
 
 
-def _fit_predict(df: DataFrame, estimator, label: str = TARGET) -> DataFrame:
-    data = trees.assemble(df, FEATURES)
-    model = estimator.fit(data.filter(F.col("split") == "train"))
-    return model.transform(data.filter(F.col("split") == "test"))
-
-
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     df = prepared(spark, data_dir)
     return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test")
@@ -559,68 +558,48 @@ def extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
         *_sides(spark, data_dir), KEY, FEATURES, TARGET, n_trees=100, random_thresholds=True, seed=SEED)
 
 
+def _test_targets_hidden(df: DataFrame) -> DataFrame:
+    return df.withColumn(TARGET, F.when(F.col("split") == "train", F.col(TARGET)))
+
+
+def _by_setting(predictions: DataFrame, *names: str) -> DataFrame:
+    return predictions.select(F.lit(list(names))[F.col("setting")].alias("setting"), KEY, "prediction")
+
+
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees at the default settings and the tuned ones (row subsample 0.5)."""
-    df = prepared(spark, data_dir)
-    out = None
-    for setting, subsample in (("default", 1.0), ("tuned", 0.5)):
-        est = trees.boosted_trees(100, 0.3, 6, subsample, label=TARGET)
-        pred = _fit_predict(df, est).select(F.lit(setting).alias("setting"), KEY, "prediction")
-        out = pred if out is None else out.unionByName(pred)
-    return out
+    """100 boosted trees of depth 6 from the start value 0.5, at the default settings and
+    the tuned ones (leaf penalty 5, half of the rows each round); predictions for every test row."""
+    settings = [Boosting(), Boosting(l2=5.0, subsample=0.5)]
+    rows = _test_targets_hidden(prepared(spark, data_dir))
+    return _by_setting(predict_boosted(rows, KEY, FEATURES, TARGET, settings, seed=SEED), "default", "tuned")
 
 
 # ---------------------------------------------------------------- kernel models
 
 
-def svr(spark: SparkSession, data_dir: str, n_landmarks: int = 300) -> DataFrame:
+def svr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epsilon-insensitive regression (epsilon 0.1) with an RBF kernel,
     gamma = 1 / (d * variance of all train feature values), at cost 1 (default)
-    and 7 (tuned), on Nystrom features; predictions for every test row."""
-    from foldwise.operators import kernels
-
-    df = prepared(spark, data_dir)
-    train = df.filter(F.col("split") == "train")
-    pooled = F.array(*[F.col(f) for f in FEATURES])
-    var = train.select(F.explode(pooled).alias("v")).agg(F.var_pop("v")).first()[0]
-    gamma = 1.0 / (len(FEATURES) * var)
-    points = kernels.landmarks(train, KEY, FEATURES, n_landmarks, SEED)
-    proj = kernels.nystrom_projection(points, gamma)
-    width = proj.shape[1]
-    phi = kernels.nystrom_features(df, FEATURES, points, proj, gamma, [KEY, "split", TARGET])
-    out = None
-    for setting, cost in (("default", 1.0), ("tuned", 7.0)):
-        theta = kernels.svr_fit(phi.filter(F.col("split") == "train"), width, TARGET, cost, 0.1)
-        pred = F.lit(float(theta[0])) + F.aggregate(
-            F.zip_with(F.col("phi"), F.array(*[F.lit(float(v)) for v in theta[1:]]), lambda a, b: a * b),
-            F.lit(0.0), lambda acc, v: acc + v,
-        )
-        rows = phi.filter(F.col("split") == "test").select(
-            F.lit(setting).alias("setting"), KEY, pred.alias("prediction")
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    and 7 (tuned), on random Fourier features; predictions for every test row."""
+    _, df = write_table(prepared(spark, data_dir), "svr-rows")
+    pooled = df.where("split = 'train'").select(F.explode(F.array(*FEATURES)).alias("v"))
+    kernel = FourierFeatures.draw(len(FEATURES), 1 / (len(FEATURES) * pooled.agg(F.var_pop("v")).first()[0]), seed=SEED)
+    return _by_setting(predict_svr(_test_targets_hidden(df), KEY, FEATURES, TARGET, kernel, [1.0, 7.0]), "default", "tuned")
 
 
 # ---------------------------------------------------------------- networks
 
 
-def _network(spark, data_dir, hidden, lr, passes) -> DataFrame:
-    from foldwise.operators import networks
-
-    df = prepared(spark, data_dir)
-    params = networks.train_regressor(
-        df.filter(F.col("split") == "train"), KEY, FEATURES, TARGET, hidden=hidden, lr=lr,
-        alpha=1e-4, passes=passes, local_epochs=10, seed=SEED,
-    )
-    return networks.predict(df.filter(F.col("split") == "test"), KEY, FEATURES, params)
+def _network(spark: SparkSession, data_dir: str, setting: Network) -> DataFrame:
+    rows = _test_targets_hidden(prepared(spark, data_dir))
+    return predict_networks(rows, KEY, FEATURES, TARGET, [setting], seed=SEED).select(KEY, "prediction")
 
 
 def mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hidden layer of 100 ReLU units, Adam at rate 0.001, 200 passes."""
-    return _network(spark, data_dir, (100,), 1e-3, 200)
+    return _network(spark, data_dir, Network())
 
 
 def deep_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hidden layers 512, 256 and 128, Adam at rate 0.005, 100 passes."""
-    return _network(spark, data_dir, (512, 256, 128), 5e-3, 100)
+    return _network(spark, data_dir, Network((512, 256, 128), 5e-3, 100))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from foldwise.functions import pixels as px
 from foldwise.operators import images as ops
 from foldwise.operators.classifier import class_probabilities, train_head
-from foldwise.operators.evaluate import log_loss_expr
+from foldwise.operators.convolution import FrozenNetwork, feature_maps, mean_per_channel
+from foldwise.operators.evaluate import class_errors, log_loss_expr
 from foldwise.operators.rank import global_rank
 from foldwise.operators.runs import CONFIG_FIELDS
 from foldwise.session import lasting_dir
@@ -329,6 +330,7 @@ def images_prepare_batches(
 
 # ---------------------------------------------------------------- training
 
+FEATURE_SIDE = 32  # images are resized to this height and width for the frozen network
 HEAD_SIDE = 16  # images are averaged down to this height and width
 HEAD_CONFIG = {"learning_rate": 3e-3, "epochs": 60, "dropout": 0.6, "fc1": 256, "size": HEAD_SIDE}
 
@@ -359,6 +361,41 @@ def image_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def extract_features(spark: SparkSession, data_dir: str, size: int = FEATURE_SIDE) -> DataFrame:
+    """One feature map per study image from the frozen network, written as a table and read back.
+
+    Keeps the images' ``label`` and ``role``.
+    """
+    resized = ops.resize(study_dataset(spark, data_dir), size, size, extra=["label", "role"])
+    network = FrozenNetwork.read(read_table(spark, data_dir, "frozen_filters"))  # a fixed, small table
+    scaled = resized.withColumn("pixels", px.rescaled(F.col("pixels")))
+    return write_table(feature_maps(scaled, network, size, ["label", "role"]), "image_features")[1]
+
+
+def image_class_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of each class of the subset after a classifier head has learned from frozen features.
+
+    One row per class, also for those without images: how many of its test images are
+    recognised, how many test images are taken for it, and which class its own are most often taken for.
+    """
+    classes = [r["class_id"] for r in _subset(spark, data_dir).select("class_id").distinct().orderBy("class_id").collect()]
+    _, pooled = write_table(extract_features(spark, data_dir).select(
+        F.col("image_id").alias("id"), "label", "role", (F.array_position(F.lit(classes), F.col("label")) - 1).cast("int").alias("place"),
+        mean_per_channel(F.col("features"), F.col("channels")).alias("means")), "pooled_features")
+    each = pooled.where("role = 'train'").select(F.posexplode("means").alias("channel", "v")).groupBy("channel").agg(
+        F.avg("v").alias("mean"), F.stddev_pop("v").alias("spread")).orderBy("channel").collect()  # one row per channel
+    mean, spread = F.lit([r["mean"] for r in each]), F.lit([r["spread"] or 1.0 for r in each])
+    inputs = F.transform("means", lambda v, i: (v - mean[i]) / spread[i])
+    counted = pooled.where("role = 'test'").select("label").limit(0).withColumn("guess", F.col("label"))
+    if each:
+        _, rows = write_table(pooled.select("id", "label", "role", "place", inputs.alias("inputs")), "head_inputs")
+        head = train_head(rows, len(each), len(classes), 256, dropout=0.2, passes=60, rate=0.01, seed=SEED)
+        p = rows.where("role = 'test'").select("label", class_probabilities(F.col("inputs"), head).alias("p"))
+        counted = p.select("label", F.lit(classes)[(F.array_position("p", F.array_max("p")) - 1).cast("int")].alias("guess"))
+    names = label_dictionary(spark, data_dir).withColumnRenamed("class_id", "label")
+    return class_errors(counted, spark.createDataFrame([(c,) for c in classes], "label int").join(names, "label", "left"))
+
+
 def _log_run(spark: SparkSession, path: str, history: list[dict[str, float]], error_rate: float | None) -> None:
     """Add one training run to the run log below ``path``."""
     now = datetime.now(timezone.utc)

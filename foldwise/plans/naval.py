@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import linear, profile
 from foldwise.operators.forest import predict_with_trees
+from foldwise.operators.kernels import FourierFeatures, kernel_grams
 from foldwise.operators.rows import clean_rows
 from foldwise.operators.scale import MinMaxScaler
 from foldwise.operators.split import with_folds, with_split
@@ -305,24 +306,20 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- kernel models
 
 
-def kernel_ridge_rbf(spark: SparkSession, data_dir: str, n_landmarks: int = 300) -> DataFrame:
-    """RBF kernel ridge (no intercept) per target on Nystrom features, at the
+def kernel_ridge_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RBF kernel ridge (no intercept) per target on random Fourier features, at the
     penalties 1.0 and 0.1 with gamma = 1/d; train and hold-out R^2."""
-    from foldwise.operators import kernels
-
     df, features = prepared(spark, data_dir)
     gamma = 1.0 / len(features)
-    points = kernels.landmarks(df.filter(F.col("split") == "train"), KEY, features, n_landmarks, SEED)
-    proj = kernels.nystrom_projection(points, gamma)
-    phi = kernels.nystrom_features(df, features, points, proj, gamma, [KEY, "split", *TARGETS])
-    grams = linear.gram_by(phi, kernels.phi_terms(proj.shape[1]), TARGETS, by="split")
+    kernel = FourierFeatures.draw(len(features), gamma, seed=SEED)
+    grams = kernel_grams(df, features, TARGETS, kernel, "split")
     rows = []
     for alpha in (1.0, 0.1):
         fit = linear.fit_ridge(grams["train"], alpha, intercept=False)
         tr = linear.r2_from_gram(grams["train"], fit)
         te = linear.r2_from_gram(grams["test"], fit)
         for j, t in enumerate(TARGETS):
-            rows.append((t, alpha, gamma, int(proj.shape[1]), float(tr[j]), float(te[j])))
+            rows.append((t, alpha, gamma, len(kernel.offsets), float(tr[j]), float(te[j])))
     return spark.createDataFrame(
         rows, "target string, alpha double, gamma double, n_components int, train_r2 double, test_r2 double"
     )
