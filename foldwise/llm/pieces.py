@@ -176,6 +176,19 @@ def _surfaces(model: PieceModel) -> list[bytes]:
     return [made[t](p) for p, t in zip(model.pieces, model.types)]
 
 
+def _ids_of(texts: pa.Array, model: PieceModel) -> pa.ListArray:
+    encoder = _encoder(model)
+    coded = [encoder.encode(t) for t in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, coded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+
+
+def _texts_of(lists: pa.Array, model: PieceModel) -> pa.Array:
+    surfaces = _surfaces(model)
+    texts = [b"".join(map(surfaces.__getitem__, x.values.to_numpy(False).tolist() if x.is_valid else ())) for x in lists]
+    return pa.array([t.removeprefix(b" ").decode(errors="replace") for t in texts], pa.string())
+
+
 def encode(text: Column, model: PieceModel) -> Column:
     """Ids of each text (``array<int>``), without begin and end ids.
 
@@ -185,10 +198,7 @@ def encode(text: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_batch(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
-        coded = [encoder.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, coded)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+        return _ids_of(texts, model)
 
     return encode_batch(text)
 
@@ -198,8 +208,17 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode_batch(lists: pa.Array) -> pa.Array:
-        surfaces = _surfaces(model)
-        texts = [b"".join(map(surfaces.__getitem__, x.values.to_numpy(False).tolist() if x.is_valid else ())) for x in lists]
-        return pa.array([t.removeprefix(b" ").decode(errors="replace") for t in texts], pa.string())
+        return _texts_of(lists, model)
 
     return decode_batch(ids)
+
+
+def encode_and_decode(text: Column, model: PieceModel) -> Column:
+    """``ids`` and ``decoded``, what the ids stand for, of each text; as ``encode`` and ``decode`` in one step."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code_batch(texts: pa.Array) -> pa.Array:
+        ids = _ids_of(texts, model)
+        return pa.StructArray.from_arrays([ids, _texts_of(ids, model)], ["ids", "decoded"])
+
+    return code_batch(text)

@@ -28,11 +28,11 @@ def piece_model() -> pieces.PieceModel:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to piece ids and decode them again."""
     ship_package(spark)
-    model = piece_model()
-    coded = read_table(spark, data_dir, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    coded = read_table(spark, data_dir, "documents").select("doc_id", pieces.encode_and_decode(F.col("text"), piece_model()).alias("coded"))
+    ids = F.col("coded.ids")
     return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def shared_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,9 @@ def test_documents_encode_and_decode(docs, no_docs, library):
         ids = library.encode(row["text"] or "")
         assert row["ids"] == ids and row["decoded"] == library.decode(ids)
     assert no_docs.select(pieces.encode(F.col("text"), model)).isEmpty()
+    for row in docs.select("text", pieces.encode_and_decode(F.col("text"), model).alias("coded")).collect():
+        ids = library.encode(row["text"] or "")
+        assert (row["coded"]["ids"], row["coded"]["decoded"]) == (ids, library.decode(ids))
 
 
 def test_languages_of_held_out_documents(spark, sf01):
