@@ -9,23 +9,24 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions import pixels as px
 from foldwise.operators import images as ops
 from foldwise.operators.classifier import class_probabilities, train_head
 from foldwise.operators.convolution import FrozenNetwork, feature_maps, mean_per_channel
-from foldwise.operators.evaluate import class_errors, log_loss_expr
+from foldwise.operators.evaluate import class_errors, count_hits_within, log_loss_expr
 from foldwise.operators.rank import global_rank
 from foldwise.operators.runs import CONFIG_FIELDS
 from foldwise.session import lasting_dir
-from foldwise.sources.classes import class_subset, label_dictionary as clean_dictionary
+from foldwise.sources.classes import class_sets, class_subset, label_dictionary as clean_dictionary
 from foldwise.sources.runlog import write_run_log
 from foldwise.sources.sinks import write_table
 from foldwise.sources.tables import read_table
 
 SEED = 75
+NUM_LABELS = 100
 NUM_CLASSES = 20
 SUBSET_ID = 119
 SIZE = 64
@@ -361,17 +362,38 @@ def image_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def extract_features(spark: SparkSession, data_dir: str, size: int = FEATURE_SIDE) -> DataFrame:
-    """One feature map per study image from the frozen network, written as a table and read back.
-
-    Keeps the images' ``label`` and ``role``.
-    """
-    resized = ops.resize(study_dataset(spark, data_dir), size, size, extra=["label", "role"])
+def _frozen_features(spark: SparkSession, data_dir: str, images: DataFrame, size: int = FEATURE_SIDE) -> DataFrame:
+    """The images' ``label``, ``role`` and feature map, written as a table and read back."""
+    resized = ops.resize(images, size, size, extra=["label", "role"])
     network = FrozenNetwork.read(read_table(spark, data_dir, "frozen_filters"))  # a fixed, small table
     scaled = resized.withColumn("pixels", px.rescaled(F.col("pixels")))
     return write_table(feature_maps(scaled, network, size, ["label", "role"]), "image_features")[1]
 
 
+def _scored_test_images(features: DataFrame, classes: list[int]) -> DataFrame:
+    """Train a head on the means per channel and give each test image's ``label`` and class probabilities ``p``.
+
+    Without train images no test image is scored.
+    """
+    place = (F.array_position(F.lit(classes), F.col("label")) - 1).cast("int").alias("place")
+    _, pooled = write_table(features.select(
+        F.col("image_id").alias("id"), "label", "role", place, mean_per_channel(F.col("features"), F.col("channels")).alias("means")), "pooled_features")
+    each = pooled.where("role = 'train'").select(F.posexplode("means").alias("channel", "v")).groupBy("channel").agg(
+        F.avg("v").alias("mean"), F.stddev_pop("v").alias("spread")).orderBy("channel").collect()  # one row per channel
+    if not each:
+        return pooled.where("false").select("label", F.col("means").alias("p"))
+    mean, spread = F.lit([r["mean"] for r in each]), F.lit([r["spread"] or 1.0 for r in each])
+    inputs = F.transform("means", lambda v, i: (v - mean[i]) / spread[i]).alias("inputs")
+    _, rows = write_table(pooled.select("id", "label", "role", "place", inputs), "head_inputs")
+    head = train_head(rows, len(each), len(classes), 256, dropout=0.2, passes=60, rate=0.01, seed=SEED)
+    return rows.where("role = 'test'").select("label", class_probabilities(F.col("inputs"), head).alias("p"))
+
+
+def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature map per study image from the frozen network."""
+    return _frozen_features(spark, data_dir, study_dataset(spark, data_dir))
+
+
 def image_class_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of each class of the subset after a classifier head has learned from frozen features.
 
@@ -379,21 +401,29 @@ def image_class_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     recognised, how many test images are taken for it, and which class its own are most often taken for.
     """
     classes = [r["class_id"] for r in _subset(spark, data_dir).select("class_id").distinct().orderBy("class_id").collect()]
-    _, pooled = write_table(extract_features(spark, data_dir).select(
-        F.col("image_id").alias("id"), "label", "role", (F.array_position(F.lit(classes), F.col("label")) - 1).cast("int").alias("place"),
-        mean_per_channel(F.col("features"), F.col("channels")).alias("means")), "pooled_features")
-    each = pooled.where("role = 'train'").select(F.posexplode("means").alias("channel", "v")).groupBy("channel").agg(
-        F.avg("v").alias("mean"), F.stddev_pop("v").alias("spread")).orderBy("channel").collect()  # one row per channel
-    mean, spread = F.lit([r["mean"] for r in each]), F.lit([r["spread"] or 1.0 for r in each])
-    inputs = F.transform("means", lambda v, i: (v - mean[i]) / spread[i])
-    counted = pooled.where("role = 'test'").select("label").limit(0).withColumn("guess", F.col("label"))
-    if each:
-        _, rows = write_table(pooled.select("id", "label", "role", "place", inputs.alias("inputs")), "head_inputs")
-        head = train_head(rows, len(each), len(classes), 256, dropout=0.2, passes=60, rate=0.01, seed=SEED)
-        p = rows.where("role = 'test'").select("label", class_probabilities(F.col("inputs"), head).alias("p"))
-        counted = p.select("label", F.lit(classes)[(F.array_position("p", F.array_max("p")) - 1).cast("int")].alias("guess"))
+    scored = _scored_test_images(extract_features(spark, data_dir), classes)
+    guess = F.lit(classes)[(F.array_position("p", F.array_max("p")) - 1).cast("int")]
     names = label_dictionary(spark, data_dir).withColumnRenamed("class_id", "label")
-    return class_errors(counted, spark.createDataFrame([(c,) for c in classes], "label int").join(names, "label", "left"))
+    return class_errors(scored.select("label", guess.alias("guess")),
+                        spark.createDataFrame([(c,) for c in classes], "label int").join(names, "label", "left"))
+
+
+def subset_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the class subsets of each size by how often one classifier errs on their test images.
+
+    The classifier learns all classes from frozen features; for a subset it chooses among the subset's classes.
+    """
+    images = ops.validation_report(_images(spark, data_dir)).where("valid and channels = 3")
+    kept = ops.without_reuploads(images).withColumn("role", F.col("split"))
+    scored = _scored_test_images(_frozen_features(spark, data_dir, kept), list(range(NUM_LABELS)))
+    # The published subsets are a fixed table of 800 lines.
+    subsets = class_sets(read_table(spark, data_dir, "class_subsets")).collect()
+    counts = count_hits_within(scored, [sorted(r["classes"]) for r in subsets])
+    rows = [(r["num_classes"], r["subset_id"], int(n), int(hits)) for r, (n, hits) in zip(subsets, counts)]
+    error = F.when(F.col("n_test") > 0, 100 * (1 - F.col("n_correct") / F.col("n_test")))
+    by_error = Window.partitionBy("num_classes").orderBy(F.desc_nulls_last("error_rate"), "subset_id")
+    return spark.createDataFrame(rows, "num_classes int, subset_id int, n_test long, n_correct long").withColumn(
+        "error_rate", error).withColumn("rank", F.row_number().over(by_error).cast("int"))
 
 
 def _log_run(spark: SparkSession, path: str, history: list[dict[str, float]], error_rate: float | None) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators import linear, profile
+from foldwise.operators.cells import nearest_in_cells
 from foldwise.operators.forest import predict_with_trees
 from foldwise.operators.kernels import FourierFeatures, kernel_grams
 from foldwise.operators.rows import clean_rows
@@ -25,6 +26,7 @@ from foldwise.operators.tuning import (
     param_grid_frame,
     rank_candidates,
 )
+from foldwise.plans.ingest import ingest_naval_lines
 from foldwise.session import ship_package
 from foldwise.sources.sinks import write_table
 from foldwise.sources.tables import NAVAL_MEASURES as MEASURES, NAVAL_TARGETS as TARGETS, read_table
@@ -224,6 +226,35 @@ def knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("setting", KEY, *[f"pred_{t}" for t in TARGETS])
 
 
+def knn_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Both targets of every test state as the mean over up to five train states in the nearest cells."""
+    train, test, features = _train_test(spark, data_dir)
+    near = nearest_in_cells(test, train, features, k, KEY, KEY, carry=TARGETS, seed=SEED)
+    return near.groupBy(F.col("q").alias(KEY)).agg(
+        F.count("*").cast("int").alias("n_neighbours"), *[F.avg(t).alias(f"pred_{t}") for t in TARGETS])
+
+
+def drift_report(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFrame:
+    """Errors of the study's ridge model on newly landed states, per file.
+
+    The model is fitted on all complete states.  Landed lines are scaled with the ranges of
+    these states, without clipping, and never change the model.
+    """
+    kept = kept_columns(spark, data_dir)
+    features = [c for c in kept if c not in TARGETS]
+    known = clean_rows(states(spark, data_dir), KEY, kept)
+    scaler = MinMaxScaler(features).fit(known)
+    fit = linear.fit_ridge(linear.gram(scaler.transform(known), features, TARGETS), alpha)
+    inside = F.lit(True)
+    for f in features:
+        inside = inside & F.col(f).between(scaler.mins[f], scaler.maxs[f])
+    landed = scaler.transform(ingest_naval_lines(spark, data_dir).withColumn("outside", ~inside))
+    errors = {t: fit.predict(features, j) - F.col(t) for j, t in enumerate(TARGETS)}
+    return landed.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"), F.count_if("outside").alias("n_outside"),
+        *[c for t, e in errors.items() for c in (F.avg(e).alias(f"bias_{t}"), F.sqrt(F.avg(e * e)).alias(f"rmse_{t}"))])
+
+
 KNN_SPACE = [
     ("algorithm", ["auto", "kd_tree", "ball_tree"]),
     ("leaf_size", [25, 30, 35]),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numbers import is_present
 from foldwise.operators import runs as R
+from foldwise.operators.proposals import propose_trials
 from foldwise.operators.tuning import param_grid_frame
 from foldwise.sources.runlog import RunHistory, write_run_log
 from foldwise.sources.tables import read_table
@@ -330,6 +331,14 @@ def sweep_param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def next_trials(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The untried grid points of the image sweep that are expected to lower the validation loss most."""
+    names = [name for name, _ in SWEEP_SPACE]
+    untried = sweep_param_grid(spark, data_dir).where("n_runs = 0")
+    finished = sweep_leaderboard(spark, data_dir).where("state = 'finished'").select(*names, "best_val_loss")
+    return propose_trials(finished, untried, SWEEP_SPACE, "best_val_loss", n)
+
+
 def sweep_prune_trials(spark: SparkSession, data_dir: str, rungs=(5, 15, 45), eta: int = 3) -> DataFrame:
     """Hyperband-style stopping: at each rung keep the best ``1/eta`` of the
     sweep's runs that reached it, by validation loss (NaN last)."""

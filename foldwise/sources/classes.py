@@ -35,3 +35,10 @@ def class_subset(class_subsets: DataFrame, num_classes: int = 20, subset_id: int
     return first.select(
         (F.row_number().over(Window.orderBy("i")) - 1).cast("int").alias("pos"), "class_id"
     )
+
+
+def class_sets(class_subsets: DataFrame) -> DataFrame:
+    """The distinct class ids ``classes`` of every published subset, read as by ``class_subset``."""
+    fields = F.filter(F.transform(F.split("line", ","), lambda field: F.trim(field)), lambda field: field != "")
+    return class_subsets.dropDuplicates(["num_classes", "subset_id"]).select(
+        "num_classes", "subset_id", F.array_distinct(fields.cast("array<int>")).alias("classes"))
