@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.text import let
+from foldwise.session import ship_package
 from foldwise.sources.sinks import write_table
 
 
@@ -50,6 +51,7 @@ def drop_shared_lines(
     without an id are neither counted nor changed.  Existing columns named
     ``n_lines`` or ``n_dropped`` are replaced.
     """
+    ship_package(docs.sparkSession)
     # Rows that share an id may differ in text, so positions belong to the pair.
     text_key = F.xxhash64(F.col(text))
     _, long_lines = write_table(
@@ -63,13 +65,15 @@ def drop_shared_lines(
     dropped = (
         long_lines.join(shared, "key").where(F.col("_id") < F.col("keeper"))
         .groupBy("_id", "_text").agg(F.collect_set("at").alias("_dropped")))
-    joined = docs.join(dropped, (F.col(doc_id) == F.col("_id")) & (text_key == F.col("_text")), "left")
-
-    whole, gone = F.coalesce(F.col(text), F.lit("")), F.col("_dropped")
+    # The user's other columns travel in one, so that no name can clash.
+    row = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("_id"), text_key.alias("_text"))
+    whole, gone = F.coalesce(F.col("row")[text], F.lit("")), F.col("_dropped")
     kept = let(F.split(whole, "\n"), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda at: lines[at]))
-    return joined.withColumns({
+    new = {
         text: F.when(gone.isNull(), whole).otherwise(F.array_join(kept, "\n")),
         "n_lines": F.size(F.split(whole, "\n")).cast("long"),
         "n_dropped": F.coalesce(F.size(gone), F.lit(0)).cast("long"),
-    }).drop("_id", "_text", "_dropped")
+    }
+    names = [*docs.columns, *(name for name in new if name not in docs.columns)]
+    return row.join(dropped, ["_id", "_text"], "left").select(*[new.get(name, F.col("row")[name]).alias(name) for name in names])

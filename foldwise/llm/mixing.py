@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.text import words_of
+from foldwise.session import ship_package
 from foldwise.sources.sinks import write_table
 
 GROUP_ROWS = 4096  # rows that one group of the tree rounds, on average
@@ -102,6 +103,7 @@ def plan_mix(docs: DataFrame, weight: Column, text: str = "text", source: str =
     document without words is taken as often as the whole part of its rate.
     The result depends on the rows alone, not on their order or partitions.
     """
+    ship_package(docs.sparkSession)
     _, sizes = write_table(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
         F.size(words_of(F.col(text))).cast("long").alias("size")), "document-sizes")
@@ -147,6 +149,8 @@ def mix_sources(docs: DataFrame, weight: Column, text: str = "text", source: str
     plan = plan_mix(docs, weight, text, source, doc_id).where("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
         F.col("copies").alias("_copies")).distinct()
-    matches = (F.col(doc_id).eqNullSafe(F.col("_id")) & F.col(source).eqNullSafe(F.col("_source"))
-               & (F.size(words_of(F.col(text))) == F.col("_size")))
-    return docs.join(plan, matches).select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    # The user's columns travel in one, so that no name can clash.
+    row = docs.select(F.struct("*").alias("row"))
+    matches = (F.col("row")[doc_id].eqNullSafe(F.col("_id")) & F.col("row")[source].eqNullSafe(F.col("_source"))
+               & (F.size(words_of(F.col("row")[text])) == F.col("_size")))
+    return row.join(plan, matches).select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")

@@ -38,7 +38,7 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines that at least five documents share from all but one of them."""
     ship_package(spark)
-    kept = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"))
+    kept = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

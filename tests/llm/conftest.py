@@ -35,7 +35,8 @@ def crowded(docs):
     """The same documents with columns named like those that operators work with."""
     from pyspark.sql import functions as F
 
-    names = ["id", "key", "at", "size", "copies", "n", "words", "labels", "distance", "print", "n_words", "run"]
+    names = ["id", "key", "at", "size", "copies", "n", "words", "labels", "distance", "print", "n_words", "run",
+             "_id", "_text", "_source", "_size", "_copies", "_dropped", "row"]
     return docs.withColumns({name: F.lit("x") for name in names})
 
 

@@ -89,3 +89,13 @@ def test_components_of_chains_and_stars(spark):
 @pytest.mark.parametrize("operator", [exact_dedup.mark_copies, line_dedup.drop_shared_lines, simhash.group_near_copies])
 def test_empty_table(no_docs, operator):
     assert operator(no_docs).isEmpty()
+
+
+def test_line_stage_keeps_columns_of_any_name(spark, docs):
+    from pyspark.sql import functions as F
+
+    named = docs.withColumns({"n_lines": F.lit(-1), "n_chars": F.lit(0).cast("long"), "_id": F.lit("x")})
+    kept = corpus_pipeline.drop_shared_lines(spark, named, "")
+    assert kept.columns == named.columns and kept.count() == docs.count()
+    assert {(r["n_lines"], r["_id"]) for r in kept.collect()} == {(-1, "x")}
+    assert kept.where("n_chars != length(text)").isEmpty()
