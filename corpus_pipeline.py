@@ -26,11 +26,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines that many documents share stay in one of them."""
-    ship_package(spark)
-    kept = line_dedup.drop_shared_lines(docs)
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")  # may hold counts of the same names
+    kept = line_dedup.drop_shared_lines(docs.select("doc_id", "text", others))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
