@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from foldwise.operators import forest
 from foldwise.operators.features import monomials
 from foldwise.operators.forest import grow_and_predict, predict_with_trees
 from foldwise.plans import airfoil, naval
 from foldwise.plans.ingest import ingest_airfoil_lines
+from foldwise.sources.sinks import write_table
 
 
 def _plain_tree(x, y, q, min_split):
@@ -97,3 +99,17 @@ def test_landed_lines_are_scored_like_lstsq(spark, sf01):
     assert len(lines) == len(landed) > 0
     assert (lines["pressure"] == landed["pressure"].loc[lines.index]).all()
     assert np.allclose(lines["prediction"], terms(landed.loc[lines.index]) @ weights, atol=1e-4)
+
+
+def test_rows_are_stored_once_for_all_trees(spark, monkeypatch):
+    written = []
+
+    def count_rows(df, *args):
+        path, table = write_table(df, *args)
+        written.append(table.count())
+        return path, table
+
+    monkeypatch.setattr(forest, "write_table", count_rows)
+    train, asked = _rows(spark, 60, 0, 2), _rows(spark, 30, 10_000, 3)
+    found = predict_with_trees(train, asked, "id", ["a", "b"], "y", n_trees=10, bootstrap=True)
+    assert found.count() == 30 and sum(written) == 90
