@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from foldwise.operators import runs as R
 
 ROW_COLUMNS = ["run_id", "epoch", "step", "metric", "value", "logged_at"]
-FILES_PER_RUN = 4
+FILE_ROWS = 1_000_000  # logged rows of a run for each of its files
 
 
 class RunHistory:
@@ -67,13 +67,14 @@ def write_run_log(metrics: DataFrame, runs: DataFrame, path: str) -> DataFrame:
     spark = metrics.sparkSession
     cur = R.current_values(R.normalize(metrics), ["run_id", "metric", "step"])
     info = runs.select("run_id", "project", "sweep_id", R.config_text_map(F.col("config")).alias("config"))
-    joined = cur.join(info, "run_id", "left").select(
-        "run_id", "project", "sweep_id",
+    files = metrics.groupBy("run_id").agg(F.ceil(F.count("*") / FILE_ROWS).alias("files"))
+    joined = cur.join(files, "run_id", "left").join(info, "run_id", "left").select(
+        "files", "run_id", "project", "sweep_id",
         F.coalesce("config", F.create_map().cast("map<string,string>")).alias("config"),
         "epoch", "metric", "step", "value",
     )
-    # A long run is spread over several files, and no task writes files for every run.
-    spread = joined.repartition("run_id", F.pmod(F.xxhash64("metric", "step"), F.lit(FILES_PER_RUN)))
+    # A run has one file unless it is long: the files, not the rows, take the time.
+    spread = joined.repartition("run_id", F.pmod(F.xxhash64("metric", "step"), F.coalesce("files", F.lit(1)))).drop("files")
     (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
     back = spark.read.parquet(path)

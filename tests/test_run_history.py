@@ -33,3 +33,9 @@ def test_rewriting_a_run_leaves_the_others(spark, sf001):
     assert table(after.where(F.col("run_id") != run_id)) == others
     assert {r["value"] for r in after.where(F.col("run_id") == run_id).collect()} == {0.5}
     assert table(runs.write_log(spark, sf001)) == table(runs.write_log(spark, sf001))
+
+
+def test_a_short_run_has_one_file(spark, sf001):
+    metrics, info = read_table(spark, sf001, "run_metrics"), read_table(spark, sf001, "runs")
+    written = write_run_log(metrics, info, fresh_dir(spark, "log-test"))
+    assert len(written.inputFiles()) == metrics.select("run_id").distinct().count()
