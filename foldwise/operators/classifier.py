@@ -7,6 +7,7 @@ model alone, and the result doesn't depend on how the rows are spread.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from foldwise.session import ship_package
 
 SUMMING_TASKS = 4
 DROPOUT_MASKS = 32  # drawn for each pass; a row's id picks one
+BLOCK_ROWS = 1024  # that a task computes with at once, however large the batches are
 MEASURES = 3  # loss, hits and rows, for train and validation rows each
 
 
@@ -38,6 +40,12 @@ def probabilities(params: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray,
     return hidden, e / e.sum(axis=1, keepdims=True)
 
 
+def in_blocks(rows: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The rows in slices of ``BLOCK_ROWS`` at most."""
+    for start in range(0, len(rows), BLOCK_ROWS):
+        yield rows.slice(start, BLOCK_ROWS)
+
+
 def _rows(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
 
@@ -87,9 +95,9 @@ def train_head(
         def sums_of(batches, params=params, masks=masks):
             total = 0.0
             for b in batches:
-                if b.num_rows:
-                    ids, y, learned = (b.column(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
-                    total = total + _pass_sums(params, masks, ids, _rows(b.column(1), n_inputs), y, learned.astype(bool))
+                for block in in_blocks(b):
+                    ids, y, learned = (block.column(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
+                    total = total + _pass_sums(params, masks, ids, _rows(block.column(1), n_inputs), y, learned.astype(bool))
             if not np.isscalar(total):
                 yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], names=["sums"])
 
@@ -117,7 +125,7 @@ def class_probabilities(inputs: Column, head: Head) -> Column:
 
     @F.arrow_udf("array<double>")
     def score(batch: pa.Array) -> pa.Array:
-        found = probabilities(params, _rows(batch, len(params[0])))[1]
+        found = np.concatenate([np.zeros((0, len(params[3]))), *(probabilities(params, _rows(block, len(params[0])))[1] for block in in_blocks(batch))])
         ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
 

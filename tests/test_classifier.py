@@ -1,10 +1,11 @@
 """The classifier head: learning, odd inputs, and the logged training run."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.operators.classifier import class_probabilities, train_head
+from foldwise.operators.classifier import BLOCK_ROWS, class_probabilities, in_blocks, train_head
 from foldwise.operators.evaluate import log_loss_expr
 from foldwise.plans import images
 from foldwise.session import lasting_dir
@@ -52,3 +53,9 @@ def test_training_run_scores_and_logs(spark, sf01):
     assert {x["metric"] for x in log.select("metric").distinct().collect()} == {
         "loss", "acc", "val_loss", "val_acc", "test_error_rate"}
     assert log.first()["config"]["fc1"] == "256"
+
+
+def test_large_batches_are_taken_in_blocks():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2500))})
+    blocks = list(in_blocks(batch))
+    assert max(len(b) for b in blocks) <= BLOCK_ROWS and [i for b in blocks for i in b["id"].to_pylist()] == list(range(2500))
