@@ -59,6 +59,18 @@ def test_nodes_too_large_for_a_task_are_split_first(spark, settings):
     assert 1 - (errors ** 2).mean() / np.var(list(pairs.values())) > 0.97
 
 
+@pytest.mark.parametrize("settings", [{}, {"n_trees": 4, "bootstrap": True}])
+@pytest.mark.parametrize("task_rows", [1000, 200])
+def test_trees_grown_once_for_several_minimums_equal_those_of_each(spark, settings, task_rows):
+    train, asked = _rows(spark, 600, 0, 4), _rows(spark, 100, 10_000, 5)
+    both, *alone = (
+        predict_with_trees(train, asked, "id", ["a", "b"], "y", min_split=m, task_rows=task_rows, **settings).toPandas().sort_values("id") for m in ([2, 40], 2, 40))
+    assert len(both) == 200
+    for n, own in enumerate(alone):
+        assert both[both["setting"] == n]["prediction"].to_numpy() == pytest.approx(own["prediction"].to_numpy(), abs=1e-12)
+    assert not np.allclose(alone[0]["prediction"], alone[1]["prediction"])
+
+
 def test_rows_alike_and_missing_train_rows(spark):
     alike = spark.createDataFrame([(i, 1.0, float(i % 2)) for i in range(10)], "id long, a double, y double")
     asked = spark.createDataFrame([(100, 1.0), (101, 5.0)], "id long, a double")
