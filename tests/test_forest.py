@@ -125,3 +125,15 @@ def test_rows_are_stored_once_for_all_trees(spark, monkeypatch):
     train, asked = _rows(spark, 60, 0, 2), _rows(spark, 30, 10_000, 3)
     found = predict_with_trees(train, asked, "id", ["a", "b"], "y", n_trees=10, bootstrap=True)
     assert found.count() == 30 and sum(written) == 90
+
+
+@pytest.mark.parametrize("task_rows", [1000, 200])
+def test_targets_share_the_copies_of_their_rows(spark, task_rows, monkeypatch):
+    train, asked = (_rows(spark, n, first, 6).selectExpr("*", "a - y as z") for n, first in ((600, 0), (100, 10_000)))
+    settings = {"n_trees": 3, "bootstrap": True, "task_rows": task_rows}
+    monkeypatch.setattr(forest, "TASKS", 4)
+    both = predict_with_trees(train, asked, "id", ["a", "b"], ["y", "z"], **settings).toPandas().sort_values("id")
+    assert len(both) == 100
+    for target in ("y", "z"):
+        alone = predict_with_trees(train, asked, "id", ["a", "b"], target, **settings).toPandas().sort_values("id")
+        assert both[f"pred_{target}"].to_numpy() == pytest.approx(alone["prediction"].to_numpy(), abs=1e-12)
